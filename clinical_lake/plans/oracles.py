@@ -1 +1,33 @@
-ORACLE_SQL: dict[str, str] = {}
+"""Reference SQL of the jobs, by job name, for checking them against DuckDB."""
+
+from __future__ import annotations
+
+from clinical_lake.plans import claims_sql, hl7_sql, labels_sql
+
+ORACLE_SQL: dict[str, str] = {
+    "hl7_standardize": hl7_sql.HL7_STANDARDIZE_SQL,
+    "hl7_select_fields": hl7_sql.HL7_SELECT_FIELDS_SQL,
+    "derive_age": hl7_sql.DERIVE_AGE_SQL,
+    "reformat_dob": hl7_sql.REFORMAT_DOB_SQL,
+    "simplify_patient_id": hl7_sql.SIMPLIFY_PATIENT_ID_SQL,
+    "first_component": hl7_sql.FIRST_COMPONENT_SQL,
+    "admissions_by_diagnosis_payer": hl7_sql.ADMISSIONS_BY_DIAGNOSIS_PAYER_SQL,
+    "validate_suite": hl7_sql.VALIDATE_SUITE_SQL,
+    "hl7_validate_silver": hl7_sql.HL7_VALIDATE_SILVER_SQL,
+    "hl7_bronze_to_silver": hl7_sql.HL7_BRONZE_TO_SILVER_SQL,
+    "dedup_messages": hl7_sql.DEDUP_MESSAGES_SQL,
+    "diagnosis_trends": hl7_sql.DIAGNOSIS_TRENDS_SQL,
+    "top_diagnoses_by_facility": hl7_sql.TOP_DIAGNOSES_BY_FACILITY_SQL,
+    "feed_lateness_by_facility": hl7_sql.FEED_LATENESS_BY_FACILITY_SQL,
+    "hl7_segment_census": hl7_sql.HL7_SEGMENT_CENSUS_SQL,
+    "hl7_message_tree": hl7_sql.HL7_MESSAGE_TREE_SQL,
+    "patient_demographics": hl7_sql.PATIENT_DEMOGRAPHICS_SQL,
+    "file_manifest": claims_sql.FILE_MANIFEST_SQL,
+    "claims_line_quarantine": claims_sql.CLAIMS_LINE_QUARANTINE_SQL,
+    "claims_line_dedup": claims_sql.CLAIMS_LINE_DEDUP_SQL,
+    "claims_summary": claims_sql.CLAIMS_SUMMARY_SQL,
+    "claims_silver_drop_sparse": claims_sql.CLAIMS_SILVER_DROP_SPARSE_SQL,
+    "drug_labels_bronze_load": labels_sql.DRUG_LABELS_BRONZE_LOAD_SQL,
+    "label_latest_version": labels_sql.LABEL_LATEST_VERSION_SQL,
+    "label_body_quarantine": labels_sql.LABEL_BODY_QUARANTINE_SQL,
+}
