@@ -57,6 +57,20 @@ def _tmp(name: str) -> str:
     return f"__hl7_{name}"
 
 
+def _emit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Output freshly parsed ``columns`` through a one-row generator.
+
+    Catalyst pushes filters through projections by substituting the
+    projected expressions, which would copy the whole message parse into
+    every later predicate on a parsed column (and again for each nested
+    reference). A filter cannot move below a generator that produces the
+    columns it tests, so parsing stays a single evaluation per row; the
+    generator emits exactly one row per input row and adds no shuffle.
+    """
+    keep = [F.col(f"`{c}`") for c in df.columns if c not in columns]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in columns]))))
+
+
 def standardize(df: DataFrame, text_col: str = "raw") -> DataFrame:
     """Append the 13 standard-record columns parsed from ``text_col``.
 
@@ -122,7 +136,8 @@ def standardize(df: DataFrame, text_col: str = "raw") -> DataFrame:
         "claim_end_date": H.field_or_empty(in2, 3),
     }
     out = out.withColumns({c: F.when(text.isNotNull(), v) for c, v in values.items()})
-    return out.drop(*[_tmp(n) for n in ("segs", "pid", "pv1", "dg1", "in1", "in2", "fac", "time")])
+    out = out.drop(*[_tmp(n) for n in ("segs", "pid", "pv1", "dg1", "in1", "in2", "fac", "time")])
+    return _emit(out, STANDARD_COLUMNS)
 
 
 def standard_json(df: DataFrame, text_col: str = "raw", out_col: str = "record_json") -> DataFrame:
@@ -168,7 +183,7 @@ def select_fields(
     out = out.withColumns(
         {name: F.when(text.isNotNull(), H.hl7_field(segs, path)) for name, path in paths.items()}
     )
-    return out.drop(_tmp("segs"))
+    return _emit(out.drop(_tmp("segs")), list(paths))
 
 
 def message_tree(df: DataFrame, text_col: str = "raw", keep: Sequence[str] = ()) -> DataFrame:

@@ -23,7 +23,7 @@ from clinical_lake.operators.dedup import pick_per_key
 from clinical_lake.plans.common import AS_OF, lake_for, table, token_key
 from clinical_lake.session import Lake
 from clinical_lake.sinks.writers import read_table, write_table
-from clinical_lake.sources.feed import decoded
+from clinical_lake.sources.feed import decoded, spread
 from clinical_lake.streaming.hl7_stream import bronze_rows
 
 SILVER_RULES = [
@@ -39,7 +39,7 @@ SUITE_RULES = [
 
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records with decoded ``raw`` text."""
-    return decoded(table(spark, data_dir, "hl7_feed"))
+    return decoded(spread(table(spark, data_dir, "hl7_feed")))
 
 
 def silver_rows(bronze: DataFrame) -> DataFrame:
@@ -131,7 +131,7 @@ def land_bronze(spark: SparkSession, data_dir: str, lake: Lake) -> str:
     """Batch load of the feed into the bronze HL7 table (same rows as the
     streaming job)."""
     path = lake.path("bronze", "hl7")
-    write_table(bronze_rows(table(spark, data_dir, "hl7_feed")), path, lake.fmt)
+    write_table(bronze_rows(spread(table(spark, data_dir, "hl7_feed"))), path, lake.fmt)
     return path
 
 
@@ -245,7 +245,7 @@ def hl7_malformed_dead_letter(spark: SparkSession, data_dir: str, lake: Lake | N
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_rows(table(spark, data_dir, "hl7_feed"))
+    return bronze_rows(spread(table(spark, data_dir, "hl7_feed")))
 
 
 def hl7_profile_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

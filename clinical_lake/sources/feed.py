@@ -34,6 +34,18 @@ FEED_SCHEMA = StructType(
 POSITION_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch scan that yields fewer partitions than the
+    cluster can work on (one big row group, a few large files), so message
+    parsing runs on every core. A scan that is already split finely enough,
+    as a landed feed of many files is, is returned as it is, with no
+    shuffle. Streams are never touched."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+
+
 def decoded(feed: DataFrame) -> DataFrame:
     """Feed records with ``value`` decoded to ``raw`` text."""
     return feed.select(*POSITION_COLUMNS, decode_payload(F.col("value")).alias("raw"))

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import (
+    ArrayType,
     IntegerType,
     LongType,
     StringType,
@@ -97,55 +99,102 @@ _DEDUP_OUT = StructType(
         StructField("raw", StringType()),
     ]
 )
-_DEDUP_STATE = StructType([StructField("kept_at", TimestampType())])
+# Per bucket: the keys kept recently and when (epoch microseconds).
+_DEDUP_STATE = StructType(
+    [
+        StructField("facility", ArrayType(StringType())),
+        StructField("control_id", ArrayType(StringType())),
+        StructField("kept_us", ArrayType(LongType())),
+    ]
+)
+_OUT_COLUMNS = [f.name for f in _DEDUP_OUT.fields]
+_KEY = ["facility", "control_id"]
 
 
-def _redeliveries(window: pd.Timedelta):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        kept_at = state.get[0] if state.exists else None
+def _micros(ts: pd.Series) -> np.ndarray:
+    return ts.to_numpy(dtype="datetime64[us]").astype("int64")
+
+
+def _resolve_bucket(window_us: int):
+    """State function for one hash bucket of message keys.
+
+    Rows of a micro-batch are resolved per key in arrival order: a row is
+    kept when its key has no kept row yet, or when it arrives more than the
+    window after the key's last kept row. Keys seen once in the batch and
+    not in state (nearly all of them) take a vectorized path; only keys with
+    several rows are walked one by one.
+    """
+
+    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.exists:
+            f, c, k = state.get
+            known = pd.DataFrame({"facility": f, "control_id": c, "kept_us": np.asarray(k, dtype="int64")})
+        else:
+            known = pd.DataFrame({"facility": [], "control_id": [], "kept_us": np.array([], dtype="int64")})
         frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        rows = pd.concat(frames).sort_values(["timestamp", "partition", "offset"], kind="stable")
-        keep = []
-        for ts in rows["timestamp"]:
-            if kept_at is None or ts > kept_at + window:
-                keep.append(True)
-                kept_at = ts
-            else:
-                keep.append(False)
-        state.update((kept_at.to_pydatetime() if hasattr(kept_at, "to_pydatetime") else kept_at,))
-        state.setTimeoutTimestamp(int(pd.Timestamp(kept_at).timestamp() * 1000) + int(window / pd.Timedelta(milliseconds=1)))
-        yield rows[keep][[f.name for f in _DEDUP_OUT.fields]]
+        out = None
+        if frames:
+            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+            rows = rows.assign(_us=_micros(rows["timestamp"]))
+            rows = rows.sort_values([*_KEY, "_us", "partition", "offset"], kind="stable", ignore_index=True)
+            rows = rows.merge(known, on=_KEY, how="left")
+            sizes = rows.groupby(_KEY, sort=False, dropna=False)["_us"].transform("size")
+            single = sizes.to_numpy() == 1
+            prior = rows["kept_us"].to_numpy(dtype="float64")
+            keep = np.zeros(len(rows), dtype=bool)
+            keep[single] = np.isnan(prior[single]) | (rows["_us"].to_numpy()[single] > prior[single] + window_us)
+            multi = np.flatnonzero(~single)
+            if len(multi):
+                last_key, last_kept = None, None
+                us = rows["_us"].to_numpy()
+                fac, ctl = rows["facility"].to_numpy(), rows["control_id"].to_numpy()
+                for i in multi:
+                    key = (fac[i], ctl[i])
+                    if key != last_key:
+                        last_key = key
+                        last_kept = None if np.isnan(prior[i]) else int(prior[i])
+                    if last_kept is None or us[i] > last_kept + window_us:
+                        keep[i] = True
+                        last_kept = int(us[i])
+            out = rows[keep]
+            latest = out.groupby(_KEY, sort=False)["_us"].max().reset_index().rename(columns={"_us": "kept_us"})
+            known = pd.concat([known.set_index(_KEY).drop(latest.set_index(_KEY).index, errors="ignore").reset_index(), latest])
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        known = known[known["kept_us"] + window_us >= watermark_us]
+        if len(known):
+            state.update((known["facility"].tolist(), known["control_id"].tolist(), known["kept_us"].astype("int64").tolist()))
+            state.setTimeoutTimestamp(int(known["kept_us"].max() + window_us) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if out is not None and len(out):
+            yield out[_OUT_COLUMNS]
 
     return fn
 
 
-def drop_redeliveries(feed: DataFrame, delay: str = "1 hour") -> DataFrame:
+def drop_redeliveries(feed: DataFrame, delay: str = "1 hour", buckets: int = 64) -> DataFrame:
     """Keep the first arrival of each (MSH-4, MSH-10) and any copy arriving
     more than ``delay`` after the last kept one; records without a key all
     pass.
 
-    Arrival ``timestamp`` is the event time with a watermark of ``delay``.
-    Per key, the state holds the arrival time of the last kept copy and
-    expires once the watermark has passed it by ``delay``, so state stays
-    bounded by the keys seen within the window.
+    Arrival ``timestamp`` is the event time, with a watermark of ``delay``.
+    Keys are hashed into ``buckets`` state groups; each group's state holds
+    the keys it kept within the window, pruned as the watermark advances, so
+    state stays bounded by the keys seen in the last ``delay``. Raise
+    ``buckets`` with the cluster size: each bucket is one unit of work per
+    micro-batch.
     """
-    keyed = O.message_key(decoded(feed), "raw").select(
-        "facility", "control_id", "partition", "offset", "timestamp", "raw"
-    )
+    keyed = O.message_key(decoded(feed), "raw").select(*_OUT_COLUMNS)
     ship_package(feed.sparkSession)
     has_key = O.has_message_key()
-    window = pd.Timedelta(delay)
+    window_us = int(pd.Timedelta(delay) / pd.Timedelta(microseconds=1))
     deduped = (
         keyed.where(has_key)
         .withWatermark("timestamp", delay)
-        .groupBy("facility", "control_id")
+        .withColumn("_bucket", F.pmod(F.xxhash64(*_KEY), F.lit(buckets)))
+        .groupBy("_bucket")
         .applyInPandasWithState(
-            _redeliveries(window), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
+            _resolve_bucket(window_us), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
         )
     )
     return deduped.unionByName(keyed.where(~has_key))
