@@ -217,6 +217,8 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("`PAID (USD)`").alias("paid"),
         F.col("`PAYER NAME`").alias("payer_name"),
         F.col("`FROM DT`").alias("from_dt"),
+        F.col("`PROVIDER NPI`").alias("provider_npi"),
+        F.col("`DX CODE 1`").alias("dx1"),
         C.SOURCE_FILE_ID,
         C.SOURCE_LINE_NO,
         "landed_at",
@@ -225,7 +227,7 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         rows,
         ["claim_no", "line_no"],
         ["landed_at", C.SOURCE_FILE_ID, C.SOURCE_LINE_NO],
-        ["member_id", "paid", "payer_name", "from_dt", C.SOURCE_FILE_ID, C.SOURCE_LINE_NO],
+        ["member_id", "paid", "payer_name", "from_dt", "provider_npi", "dx1", C.SOURCE_FILE_ID, C.SOURCE_LINE_NO],
         earliest=False,
     )
 
