@@ -95,3 +95,14 @@ u AS (SELECT * FROM hdr UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))
 c AS (SELECT column_name, count(*) AS rows, CAST(count_if(v IS NULL) AS BIGINT) AS null_count FROM u GROUP BY ALL)
 SELECT column_name, rows, null_count, rows > 0 AND null_count * 10 > rows * 9 AS dropped FROM c
 """
+
+# Unified claims under the landed csv mappings: renames, then sanitized names.
+CLAIMS_UNIFY_SQL = f"""
+WITH {CLAIMS_BRONZE_CTE}
+SELECT "MEMBER ID" AS patient_id, "CLAIM NO" AS claim_id, "LINE NO" AS LINE_NO, "FROM DT" AS service_from,
+       "THRU DT" AS service_thru, "PROVIDER NPI" AS provider_id, "ATTENDING PHYS" AS ATTENDING_PHYS,
+       "PAYER NAME" AS payer_name, "ADMIT DX" AS ADMIT_DX, "DX CODE 1" AS diagnosis_code, "DX CODE 2" AS DX_CODE_2,
+       "REV CD" AS REV_CD, "HCPCS CD" AS HCPCS_CD, "PAID (USD)" AS paid_amount, "ALLOWED (USD)" AS ALLOWED__USD_,
+       "PATIENT PAY (USD)" AS PATIENT_PAY__USD_, "EDGE FLAG" AS EDGE_FLAG, "RARE NOTE" AS RARE_NOTE, "UNUSED"
+FROM bronze
+"""

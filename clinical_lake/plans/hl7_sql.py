@@ -311,16 +311,6 @@ SELECT "partition", "offset", segment_pos, f[1] AS segment, CAST(n - 1 AS INTEGE
 FROM per_field, range(2, len(f) + 1) AS t(n)
 """
 
-HL7_PROFILE_BRONZE_SQL = f"""
-WITH {HL7_STANDARD_RECORD_CTE},
-b AS (SELECT topic, "partition", "offset", "timestamp", raw, sending_facility, message_datetime, patient_id,
-             last_name, first_name, dob, gender, provider_id, primary_diagnosis_code, claim_id, payer_name,
-             claim_start_date, claim_end_date FROM std),
-bs AS (SELECT * REPLACE (CAST("partition" AS VARCHAR) AS "partition", CAST("offset" AS VARCHAR) AS "offset",
-                         CAST("timestamp" AS VARCHAR) AS "timestamp") FROM b),
-u AS (SELECT * FROM bs UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*))))
-SELECT column_name, count(*) AS rows, CAST(count_if(v IS NULL) AS BIGINT) AS null_count FROM u GROUP BY ALL
-"""
 
 PATIENT_DEMOGRAPHICS_SQL = f"""
 WITH {SILVER_CTE},
@@ -336,3 +326,59 @@ SELECT gender,
     count(*) AS patients
 FROM latest WHERE rn = 1 GROUP BY ALL
 """
+
+HL7_BRONZE_VERIFY_SQL = f"""
+WITH {HL7_STANDARD_RECORD_CTE}
+SELECT "partition", "offset", patient_id, last_name, first_name, dob, gender FROM std
+"""
+
+LIMIT_PREVIEW_SQL = f"""
+WITH {HL7_STANDARD_RECORD_CTE}
+SELECT "timestamp", "partition", "offset", sending_facility, patient_id, message_datetime
+FROM std ORDER BY "timestamp", "partition", "offset" LIMIT 20
+"""
+
+HL7_MALFORMED_DEAD_LETTER_SQL = f"""
+WITH {HL7_SEGMENTS_CTE},
+r AS (
+    SELECT "partition", "offset", "timestamp", raw,
+        CASE WHEN raw IS NULL THEN 'null_payload'
+             WHEN NOT coalesce(starts_with(list_filter(lines, lambda x: x <> '')[1], 'MSH|'), false) THEN 'not_hl7'
+        END AS reason
+    FROM segd
+)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+# Unified HL7 columns under the landed hl7 mappings.
+HL7_UNIFY_SQL = f"""
+WITH {SILVER_CTE}
+SELECT sending_facility AS facility_code, message_datetime AS message_time, patient_id, last_name, first_name,
+       dob, gender, provider_id, primary_diagnosis_code AS diagnosis_code, claim_id, payer_name,
+       claim_start_date AS insured_ref, claim_end_date AS employer_ref
+FROM silver
+"""
+
+_BRONZE_TYPES = [
+    ("topic", "string"), ("partition", "int"), ("offset", "bigint"), ("timestamp", "timestamp"), ("raw", "string"),
+    ("sending_facility", "string"), ("message_datetime", "string"), ("patient_id", "string"), ("last_name", "string"),
+    ("first_name", "string"), ("dob", "string"), ("gender", "string"), ("provider_id", "string"),
+    ("primary_diagnosis_code", "string"), ("claim_id", "string"), ("payer_name", "string"),
+    ("claim_start_date", "string"), ("claim_end_date", "string"),
+]
+_BRONZE_LAYOUT = ", ".join(f"('{n}', {i + 1}, '{t}')" for i, (n, t) in enumerate(_BRONZE_TYPES))
+
+# Row and NULL counts of every bronze column, with its position and type.
+HL7_PROFILE_BRONZE_SQL = f"""
+WITH {HL7_STANDARD_RECORD_CTE},
+b AS (SELECT topic, "partition", "offset", "timestamp", raw, sending_facility, message_datetime, patient_id,
+             last_name, first_name, dob, gender, provider_id, primary_diagnosis_code, claim_id, payer_name,
+             claim_start_date, claim_end_date FROM std),
+bs AS (SELECT * REPLACE (CAST("partition" AS VARCHAR) AS "partition", CAST("offset" AS VARCHAR) AS "offset",
+                         CAST("timestamp" AS VARCHAR) AS "timestamp") FROM b),
+u AS (SELECT * FROM bs UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+counted AS (SELECT column_name, count(*) AS rows, CAST(count_if(v IS NULL) AS BIGINT) AS null_count FROM u GROUP BY ALL),
+layout AS (SELECT * FROM (VALUES {_BRONZE_LAYOUT}) AS t(column_name, position, data_type))
+SELECT column_name, CAST(position AS INTEGER) AS position, data_type, rows, null_count
+FROM counted JOIN layout USING (column_name)
+"""

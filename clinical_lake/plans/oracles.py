@@ -22,6 +22,12 @@ ORACLE_SQL: dict[str, str] = {
     "hl7_segment_census": hl7_sql.HL7_SEGMENT_CENSUS_SQL,
     "hl7_message_tree": hl7_sql.HL7_MESSAGE_TREE_SQL,
     "patient_demographics": hl7_sql.PATIENT_DEMOGRAPHICS_SQL,
+    "hl7_bronze_verify": hl7_sql.HL7_BRONZE_VERIFY_SQL,
+    "limit_preview": hl7_sql.LIMIT_PREVIEW_SQL,
+    "hl7_malformed_dead_letter": hl7_sql.HL7_MALFORMED_DEAD_LETTER_SQL,
+    "hl7_unify": hl7_sql.HL7_UNIFY_SQL,
+    "hl7_profile_bronze": hl7_sql.HL7_PROFILE_BRONZE_SQL,
+    "claims_unify": claims_sql.CLAIMS_UNIFY_SQL,
     "file_manifest": claims_sql.FILE_MANIFEST_SQL,
     "claims_line_quarantine": claims_sql.CLAIMS_LINE_QUARANTINE_SQL,
     "claims_line_dedup": claims_sql.CLAIMS_LINE_DEDUP_SQL,
