@@ -13,12 +13,17 @@ TOKEN_KEY_CONF = "spark.clinical_lake.token_key"
 AS_OF = "2025-01-01"
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A landed input table. All times of the lake are UTC (message times,
-    event days, hourly windows, landing folders), so the session's time
-    zone is pinned to UTC before any job plans its expressions."""
+def pin_utc(spark: SparkSession) -> None:
+    """All times of the lake are UTC (message times, event days, hourly
+    windows, landing folders), so the session's time zone is pinned to UTC
+    before a job plans its expressions."""
     if spark.conf.get("spark.sql.session.timeZone", "UTC") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed input table, read with the session pinned to UTC."""
+    pin_utc(spark)
     return input_table(spark, data_dir, name)
 
 
