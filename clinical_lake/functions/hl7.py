@@ -50,6 +50,18 @@ def segments(lines: Column) -> Column:
     return F.transform(lines, lambda x, i: F.struct(i.alias("pos"), split_fields(x).alias("f")))
 
 
+def named_segments(lines: Column, names: list[str]) -> Column:
+    """Segments of the given names only, with their line positions.
+
+    Lines are matched on their text before the first ``|`` and only the
+    matching ones are split into fields, so long lines of other segments
+    (free-text notes) are never split.
+    """
+    numbered = F.transform(lines, lambda x, i: F.struct(i.alias("pos"), x.alias("line")))
+    wanted = F.filter(numbered, lambda s: F.substring_index(s["line"], "|", 1).isin(names))
+    return F.transform(wanted, lambda s: F.struct(s["pos"].alias("pos"), split_fields(s["line"]).alias("f")))
+
+
 def seg_name(seg: Column) -> Column:
     return F.get(seg["f"], 0)
 

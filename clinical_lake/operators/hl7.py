@@ -89,13 +89,7 @@ def standardize(df: DataFrame, text_col: str = "raw") -> DataFrame:
     """
     text = F.col(text_col)
     segs = F.col(_tmp("segs"))
-    out = df.withColumn(
-        _tmp("segs"),
-        F.filter(
-            H.segments(H.message_lines(text)),
-            lambda s: H.seg_name(s).isin(_USED_SEGMENTS),
-        ),
-    )
+    out = df.withColumn(_tmp("segs"), H.named_segments(H.message_lines(text), _USED_SEGMENTS))
     in1 = H.first_segment(segs, "IN1")
     out = out.withColumns(
         {
@@ -179,7 +173,8 @@ def select_fields(
     """
     text = F.col(text_col)
     segs = F.col(_tmp("segs"))
-    out = df.withColumn(_tmp("segs"), H.segments(H.message_lines(text)))
+    names = sorted({path.split("-")[0] for path in paths.values()})
+    out = df.withColumn(_tmp("segs"), H.named_segments(H.message_lines(text), names))
     out = out.withColumns(
         {name: F.when(text.isNotNull(), H.hl7_field(segs, path)) for name, path in paths.items()}
     )
