@@ -100,11 +100,13 @@ def lake_root(spark: SparkSession) -> str:
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
-    checkpoint_dir = spark.sparkContext.getCheckpointDir()
+    # The configured folder is stable across applications; the context's
+    # own checkpoint folder adds a per-application subfolder.
+    checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     if not checkpoint_dir:
-        checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
-        if checkpoint_dir:
-            spark.sparkContext.setCheckpointDir(checkpoint_dir)
+        checkpoint_dir = spark.sparkContext.getCheckpointDir()
     if not checkpoint_dir:
         if not _is_local(spark):
             raise RuntimeError(

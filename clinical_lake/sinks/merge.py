@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from clinical_lake.operators.dedup import pick_per_key
 from clinical_lake.session import table_exists
@@ -22,16 +23,28 @@ from clinical_lake.session import table_exists
 BUCKET = "key_bucket"
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int, bucket_by: Column | None = None) -> DataFrame:
+    """Add the bucket column: a hash of the key, or ``bucket_by`` when the
+    table is better split another way (by day for time windows, so a batch
+    only rewrites the recent days it touches)."""
+    value = bucket_by if bucket_by is not None else F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return df.withColumn(BUCKET, value.cast("string"))
+
+
+def _read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """Stored rows with the bucket read back as text, as it was written
+    (partition type inference would turn it into a number or a date)."""
+    inferred = spark.read.parquet(path).schema
+    fields = [StructField(f.name, StringType() if f.name == BUCKET else f.dataType, True) for f in inferred.fields]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def _touched(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | None:
     if not table_exists(path):
         return None
-    # At most `buckets` distinct values: a bounded broadcast.
+    # At most one row per bucket: a bounded broadcast.
     touched = rows.select(BUCKET).distinct()
-    return spark.read.parquet(path).join(F.broadcast(touched), BUCKET, "left_semi")
+    return _read_stored(spark, path).join(F.broadcast(touched), BUCKET, "left_semi")
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
@@ -45,11 +58,13 @@ def merge_keep_best(
     updates: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    buckets: int = 16,
+    buckets: int = 64,
+    bucket_by: Column | None = None,
 ) -> None:
     """Upsert: per key keep the row that is greatest by ``order`` among the
-    stored row and the incoming ones. Replaying a batch changes nothing."""
-    rows = with_bucket(updates, keys, buckets)
+    stored row and the incoming ones. Replaying a batch changes nothing.
+    ``bucket_by`` must give every row of a key the same value."""
+    rows = with_bucket(updates, keys, buckets, bucket_by)
     current = _touched(spark, path, rows)
     merged_in = rows if current is None else current.unionByName(rows)
     take = [c for c in merged_in.columns if c not in keys]
@@ -63,7 +78,7 @@ def insert_new_keys(
     updates: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    buckets: int = 16,
+    buckets: int = 64,
 ) -> None:
     """Insert-only merge: a key already stored changes nothing; a new key is
     inserted once, from its first incoming row by ``order``."""
@@ -76,4 +91,4 @@ def insert_new_keys(
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a keyed table without its bucket column."""
-    return spark.read.parquet(path).drop(BUCKET)
+    return _read_stored(spark, path).drop(BUCKET)
