@@ -395,3 +395,24 @@ def hl7_segment_census(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     msgs = rows.where(F.col("raw").isNotNull()).select("message_type", names.alias("names"))
     return reports.segment_census(msgs)
+
+
+def segment_coverage_by_facility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sending facility (MSH-4) and event day (MSH-7, UTC): messages and
+    how many carry a PID, PV1, DG1 and IN1 segment, a completeness monitor
+    of each sender. Records without a valid event time or without MSH are
+    left out; repeated records count each time."""
+    rows = O.select_fields(feed(spark, data_dir), "raw", {"facility": "MSH-4", "event_time": "MSH-7"})
+    names = F.transform(H.kept_lines(H.message_lines(F.col("raw"))), lambda x: F.substring_index(x, "|", 1))
+    rows = rows.select(
+        "facility",
+        F.date_format(H.event_time(F.col("event_time")), "yyyy-MM-dd").alias("day"),
+        names.alias("names"),
+    ).where(F.col("facility").isNotNull() & (F.col("facility") != H.NOT_AVAILABLE) & F.col("day").isNotNull())
+    return rows.groupBy("facility", "day").agg(
+        F.count(F.lit(1)).alias("messages"),
+        *[
+            F.count_if(F.array_contains("names", seg)).cast("bigint").alias(f"with_{seg.lower()}")
+            for seg in ("PID", "PV1", "DG1", "IN1")
+        ],
+    )

@@ -382,3 +382,20 @@ layout AS (SELECT * FROM (VALUES {_BRONZE_LAYOUT}) AS t(column_name, position, d
 SELECT column_name, CAST(position AS INTEGER) AS position, data_type, rows, null_count
 FROM counted JOIN layout USING (column_name)
 """
+
+SEGMENT_COVERAGE_BY_FACILITY_SQL = f"""
+WITH {_KEYED_CTE},
+rows AS (
+    SELECT facility,
+        strftime(CASE WHEN regexp_full_match(event_time[1:14], '[0-9]{{14}}')
+                      THEN try_strptime(event_time[1:14], '%Y%m%d%H%M%S') END, '%Y-%m-%d') AS day,
+        list_transform(list_filter(lines, lambda x: x <> ''), lambda x: split_part(x, '|', 1)) AS names
+    FROM keyed WHERE raw IS NOT NULL AND facility <> 'N/A'
+)
+SELECT facility, day, count(*) AS messages,
+    CAST(count_if(list_contains(names, 'PID')) AS BIGINT) AS with_pid,
+    CAST(count_if(list_contains(names, 'PV1')) AS BIGINT) AS with_pv1,
+    CAST(count_if(list_contains(names, 'DG1')) AS BIGINT) AS with_dg1,
+    CAST(count_if(list_contains(names, 'IN1')) AS BIGINT) AS with_in1
+FROM rows WHERE day IS NOT NULL GROUP BY ALL
+"""

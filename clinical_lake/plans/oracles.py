@@ -22,6 +22,7 @@ ORACLE_SQL: dict[str, str] = {
     "hl7_segment_census": hl7_sql.HL7_SEGMENT_CENSUS_SQL,
     "hl7_message_tree": hl7_sql.HL7_MESSAGE_TREE_SQL,
     "patient_demographics": hl7_sql.PATIENT_DEMOGRAPHICS_SQL,
+    "segment_coverage_by_facility": hl7_sql.SEGMENT_COVERAGE_BY_FACILITY_SQL,
     "hl7_bronze_verify": hl7_sql.HL7_BRONZE_VERIFY_SQL,
     "limit_preview": hl7_sql.LIMIT_PREVIEW_SQL,
     "hl7_malformed_dead_letter": hl7_sql.HL7_MALFORMED_DEAD_LETTER_SQL,
