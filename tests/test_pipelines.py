@@ -154,12 +154,12 @@ def test_zip_members_round_trip(spark):
 
 def test_message_files_keep_inner_line_ends(spark):
     folder = tempfile.mkdtemp(prefix="msgs-")
-    texts = [" \tMSH|1\r\nPID|2\r\n", "MSH|3\rPID|4"]
+    texts = [" \tMSH|1\r\nPID|2\r\n", "MSH|3\rPID|4", ""]
     for i, t in enumerate(texts):
         with open(os.path.join(folder, f"m{i}.hl7"), "w", newline="") as fh:
             fh.write(t)
     got = sorted(r.message for r in read_message_files(spark, folder).collect())
-    assert got == ["MSH|1\r\nPID|2", "MSH|3\rPID|4"]
+    assert got == ["", "MSH|1\r\nPID|2", "MSH|3\rPID|4"]
 
 
 def test_quality_gate_fails_after_dead_letters(spark, small_dir):
