@@ -17,6 +17,8 @@ from clinical_lake.plans import labels as labels_plan
 from clinical_lake.plans.common import lake_for, table, token_key
 from clinical_lake.session import Lake
 from clinical_lake.sinks.writers import write_table
+from clinical_lake.sources.feed import decoded, spread
+from clinical_lake.sources.labels import unwrap_responses
 
 
 def hl7_unified_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,8 @@ def rename_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class SourceConfig:
-    """Where one source's input and unified table live."""
+    """One source's entry: where its landed input is, where its unified table
+    goes and, for delimited text, the field delimiter."""
 
     input_path: str
     output_path: str
@@ -110,23 +113,35 @@ def default_config(data_dir: str, lake: Lake) -> dict[str, SourceConfig]:
 
 
 def ingest(
-    spark: SparkSession, data_dir: str, source: str, lake: Lake, config: dict[str, SourceConfig] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    lake: Lake,
+    config: dict[str, SourceConfig] | None = None,
 ) -> tuple[str, int, list[str]] | None:
-    """Load one source type by its config entry, rename its columns and
-    overwrite its unified table. Unknown types fail before any write; the
-    api load is skipped when no response parses."""
+    """Load one source type by its config entry, rename its columns by the
+    mapping config and overwrite its unified table.
+
+    The input path, output path and delimiter come from the entry; unknown
+    types fail before anything is read or written; the api load is skipped
+    (None) when no saved response parses.
+    """
     config = config or default_config(data_dir, lake)
     if source not in config:
         raise ValueError(f"unknown source type {source!r}; expected one of {sorted(config)}")
     entry = config[source]
+    mappings = schema.mappings_for(table(spark, data_dir, "unify_mappings"), source)
+    landed = spark.read.parquet(entry.input_path)
     if source == "csv":
-        unified = claims_unified_rows(spark, data_dir)
+        unified = claims_plan.unify_claims(claims_plan.parse_claim_lines(landed, entry.delimiter or "|"), mappings)
     elif source == "hl7":
-        unified = hl7_unified_rows(spark, data_dir)
+        silver = hl7_plan.silver_rows(O.standardize(decoded(spread(landed))))
+        unified = schema.unify(silver, mappings)
     else:
-        if labels_plan.bronze_rows(spark, data_dir).isEmpty():
+        labels = unwrap_responses(landed)
+        if labels.isEmpty():
             return None
-        unified = labels_plan.unified_rows(spark, data_dir)
+        unified = schema.rename_by_mapping(labels, mappings)
     result = write_table(unified, entry.output_path, lake.fmt)
     return source, result.rows, list(unified.columns)
 

@@ -27,22 +27,32 @@ def header(spark: SparkSession, data_dir: str) -> list[str]:
     return C.header_names(table(spark, data_dir, "claim_lines"))
 
 
-def bronze_rows(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+def parse_claim_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
     """Every data line of every member as the header's string columns plus
     ``source_file_id`` and ``source_line_no``."""
-    lines = lines if lines is not None else table(spark, data_dir, "claim_lines")
-    return C.parse_lines(lines, header(spark, data_dir))
+    return C.parse_lines(lines, C.header_names(lines, sep), sep)
+
+
+def bronze_rows(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
+    """Parsed claims lines of the landed members (or of ``lines``, a subset
+    of them); the header layout comes from all landed members."""
+    all_lines = table(spark, data_dir, "claim_lines")
+    return C.parse_lines(lines if lines is not None else all_lines, C.header_names(all_lines))
 
 
 def header_columns(bronze: DataFrame) -> list[str]:
     return [c for c in bronze.columns if c not in (C.SOURCE_FILE_ID, C.SOURCE_LINE_NO)]
 
 
-def unified_rows(spark: SparkSession, data_dir: str, bronze: DataFrame) -> DataFrame:
-    mappings = schema.mappings_for(table(spark, data_dir, "unify_mappings"), "csv")
+def unify_claims(bronze: DataFrame, mappings: list[schema.Mapping]) -> DataFrame:
+    """The header columns of parsed claims, renamed and sanitized."""
     return schema.unify(bronze.select(*[F.col(f"`{c}`") for c in header_columns(bronze)]), mappings)
 
 
+def unified_rows(spark: SparkSession, data_dir: str, bronze: DataFrame) -> DataFrame:
+    return unify_claims(bronze, schema.mappings_for(table(spark, data_dir, "unify_mappings"), "csv"))
+
+
 # ---------------------------------------------------------------- names
 
 

@@ -9,6 +9,7 @@ empty field means no value.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,9 +21,9 @@ SOURCE_FILE_ID = "source_file_id"
 SOURCE_LINE_NO = "source_line_no"
 
 
-def field_count(line: Column) -> Column:
-    """Number of ``|``-separated fields of a line."""
-    return F.size(F.split(line, r"\|", -1))
+def field_count(line: Column, sep: str = "|") -> Column:
+    """Number of ``sep``-separated fields of a line."""
+    return F.size(F.split(line, re.escape(sep), -1))
 
 
 def _clean_line(line: Column) -> Column:
@@ -30,7 +31,7 @@ def _clean_line(line: Column) -> Column:
     return F.rtrim(line)
 
 
-def header_names(lines: DataFrame) -> list[str]:
+def header_names(lines: DataFrame, sep: str = "|") -> list[str]:
     """Column names from the members' header lines.
 
     Only the distinct header texts reach the driver (one row per layout, not
@@ -48,10 +49,10 @@ def header_names(lines: DataFrame) -> list[str]:
         raise ValueError("no claims member has a header line")
     if len(headers) > 1:
         raise ValueError(f"claims members disagree on their header: {headers!r}")
-    return headers[0].split("|")
+    return headers[0].split(sep)
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def parse_lines(lines: DataFrame, columns: Sequence[str], sep: str = "|") -> DataFrame:
     """Data lines as one string column per header name.
 
     Every line after the header becomes one row, well-formed or not: a short
@@ -59,7 +60,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     fields are NULL. ``source_file_id`` and ``source_line_no`` say where the
     row came from.
     """
-    fields = F.split(_clean_line(F.col("line")), r"\|", -1)
+    fields = F.split(_clean_line(F.col("line")), re.escape(sep), -1)
     return lines.where(F.col("line_no") > 1).select(
         *[blank_to_null(F.get(fields, i)).alias(name) for i, name in enumerate(columns)],
         F.col("file_id").alias(SOURCE_FILE_ID),

@@ -167,3 +167,14 @@ def test_describe_schema_of_bronze(spark, small_dir):
     assert [r.column_name for r in rows][:3] == ["MEMBER ID", "CLAIM NO", "LINE NO"]
     assert {r.data_type for r in rows} == {"string", "bigint", "int"}
     assert all(r.nullable for r in rows) and [r.position for r in rows] == list(range(1, len(rows) + 1))
+
+
+def test_ingest_refuses_unknown_source(spark, small_dir, tmp_path):
+    import pytest
+
+    from clinical_lake.session import Lake
+
+    lake = Lake(str(tmp_path / "lake"))
+    with pytest.raises(ValueError):
+        audit.ingest(spark, small_dir, "xml", lake)
+    assert not (tmp_path / "lake").exists()
