@@ -261,11 +261,16 @@ def hl7_bronze_verify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def limit_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
-    """First ``n`` bronze rows by arrival time and position."""
-    rows = _bronze(spark, data_dir).select(
+    """First ``n`` bronze rows by arrival time and position.
+
+    The order uses only feed columns, so the first ``n`` records are picked
+    with a top-n sort before parsing and only those are parsed.
+    """
+    first = profile.preview(table(spark, data_dir, "hl7_feed"), ["timestamp", "partition", "offset"], n)
+    rows = bronze_rows(first).select(
         "timestamp", "partition", "offset", "sending_facility", "patient_id", "message_datetime"
     )
-    return profile.preview(rows, ["timestamp", "partition", "offset"], n)
+    return rows.orderBy("timestamp", "partition", "offset")
 
 
 # ---------------------------------------------------------------- reports
