@@ -293,22 +293,23 @@ def admissions_by_diagnosis_payer(spark: SparkSession, data_dir: str) -> DataFra
     return reports.admissions_by_diagnosis_payer(valid)
 
 
-def keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records with a usable (MSH-4, MSH-10) key and their parsed fields."""
+def keyed_messages(spark: SparkSession, data_dir: str, with_record: bool = True) -> DataFrame:
+    """Records with a usable (MSH-4, MSH-10) key, their MSH-7 text and,
+    with ``with_record``, their standard record."""
     rows = O.select_fields(
         feed(spark, data_dir),
         "raw",
         {"facility": "MSH-4", "control_id": "MSH-10", "event_time": "MSH-7"},
     )
-    rows = O.standardize(rows)
-    return rows.where(F.col("raw").isNotNull() & O.has_message_key())
+    rows = rows.where(F.col("raw").isNotNull() & O.has_message_key())
+    return O.standardize(rows) if with_record else rows
 
 
 def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (facility, control ID): the earliest arrival, with the
     number of copies."""
     return pick_per_key(
-        keyed_messages(spark, data_dir),
+        keyed_messages(spark, data_dir, with_record=False),
         ["facility", "control_id"],
         ["timestamp", "partition", "offset"],
         ["partition", "offset", "timestamp"],
