@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clinical_lake.operators import hl7 as O
 from clinical_lake.operators import privacy, schema
-from clinical_lake.plans import claims, hl7, labels, streams
+from clinical_lake.plans import claims, gold, hl7, labels, streams
 from clinical_lake.session import Lake
 from clinical_lake.sinks.writers import purge, read_table, write_table
 from clinical_lake.sources.files import read_message_files, read_zip_members
@@ -171,3 +171,20 @@ def test_quality_gate_fails_after_dead_letters(spark, small_dir):
         with pytest.raises(QualityGateFailed):
             labels.run_quality_gate(spark, lake, fail=True)
     assert read_table(spark, lake.path("dead_letter", "api"), "parquet").count() == failing
+
+
+def test_gold_star_schema_integrity(spark, small_dir):
+    lake = _lake("gold")
+    counts = {r.table_name: r.rows for r in gold.gold_star_schema(spark, small_dir, lake, key="test-key").collect()}
+    fact = read_table(spark, lake.path("gold", "fact_claim_line"), "parquet")
+    assert counts["fact_claim_line"] == fact.count() == claims.claims_line_dedup(spark, small_dir).count()
+    assert fact.select("claim_line_key").distinct().count() == fact.count()
+    for dim, key in [("dim_patient", "patient_key"), ("dim_provider", "provider_key"), ("dim_payer", "payer_key"), ("dim_diagnosis", "diagnosis_key")]:
+        table = read_table(spark, lake.path("gold", dim), "parquet")
+        assert table.select(key).distinct().count() == table.count() == counts[dim]
+        if dim != "dim_patient":
+            orphans = fact.where(F.col(key).isNotNull()).join(table, key, "left_anti").count()
+            assert orphans == 0
+    raw_ids = {r.member_id for r in claims.claims_line_dedup(spark, small_dir).collect() if r.member_id}
+    stored = " ".join(str(v) for r in fact.collect() for v in r)
+    assert not any(i in stored for i in raw_ids)
