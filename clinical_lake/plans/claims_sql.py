@@ -12,7 +12,7 @@ CLAIMS_HEADER = [
 ]
 
 _FIELDS = ",\n        ".join(
-    f"nullif(string_split(rtrim(line), '|')[{i + 1}], '') AS \"{name}\"" for i, name in enumerate(CLAIMS_HEADER)
+    f"nullif(string_split(line, '|')[{i + 1}], '') AS \"{name}\"" for i, name in enumerate(CLAIMS_HEADER)
 )
 
 # Every data line parsed into the header's columns.

@@ -26,8 +26,8 @@ def field_count(line: Column, sep: str = "|") -> Column:
     return F.size(F.split(line, re.escape(sep), -1))
 
 
-def _clean_line(line: Column) -> Column:
-    # Trailing white space after the last field is dirt, not a value.
+def _header_text(line: Column) -> Column:
+    # Trailing white space after the last header name is not part of it.
     return F.rtrim(line)
 
 
@@ -40,7 +40,7 @@ def header_names(lines: DataFrame, sep: str = "|") -> list[str]:
     headers = [
         r[0]
         for r in lines.where(F.col("line_no") == 1)
-        .select(_clean_line(F.col("line")).alias("h"))
+        .select(_header_text(F.col("line")).alias("h"))
         .distinct()
         .limit(2)
         .collect()
@@ -57,10 +57,11 @@ def parse_lines(lines: DataFrame, columns: Sequence[str], sep: str = "|") -> Dat
 
     Every line after the header becomes one row, well-formed or not: a short
     line leaves its last columns NULL and extra fields are ignored. Empty
-    fields are NULL. ``source_file_id`` and ``source_line_no`` say where the
-    row came from.
+    fields are NULL; any other text, white space included, is kept as it is,
+    as a delimited-file reader keeps it. ``source_file_id`` and
+    ``source_line_no`` say where the row came from.
     """
-    fields = F.split(_clean_line(F.col("line")), re.escape(sep), -1)
+    fields = F.split(F.col("line"), re.escape(sep), -1)
     return lines.where(F.col("line_no") > 1).select(
         *[blank_to_null(F.get(fields, i)).alias(name) for i, name in enumerate(columns)],
         F.col("file_id").alias(SOURCE_FILE_ID),
