@@ -172,7 +172,7 @@ def _resolve_bucket(window_us: int):
     return fn
 
 
-def drop_redeliveries(feed: DataFrame, delay: str = "1 hour", buckets: int = 64) -> DataFrame:
+def drop_redeliveries(feed: DataFrame, delay: str = "1 hour", buckets: int | None = None) -> DataFrame:
     """Keep the first arrival of each (MSH-4, MSH-10) and any copy arriving
     more than ``delay`` after the last kept one; records without a key all
     pass.
@@ -182,8 +182,13 @@ def drop_redeliveries(feed: DataFrame, delay: str = "1 hour", buckets: int = 64)
     the keys it kept within the window, pruned as the watermark advances, so
     state stays bounded by the keys seen in the last ``delay``. Raise
     ``buckets`` with the cluster size: each bucket is one unit of work per
-    micro-batch.
+    micro-batch. By default there is one bucket per shuffle partition of the
+    session; the count must stay the same for the life of a checkpoint,
+    since it decides which state group holds a key (Spark likewise keeps a
+    stateful query's shuffle partitions fixed in its checkpoint).
     """
+    if buckets is None:
+        buckets = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     keyed = O.message_key(decoded(feed), "raw").select(*_OUT_COLUMNS)
     ship_package(feed.sparkSession)
     has_key = O.has_message_key()
