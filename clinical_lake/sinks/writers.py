@@ -87,13 +87,14 @@ def write_snapshot(
     """Export ``df`` as JSON records under a name holding the run minute.
 
     Nothing is written for an empty input; the snapshot path is returned,
-    or None when nothing was written.
+    or None when nothing was written. A second export within the same
+    minute replaces the first, as a later save of the same name does.
     """
     if df.isEmpty():
         return None
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     path = f"{folder.rstrip('/')}/{snapshot_name(prefix, run_time)}"
-    df.write.mode("errorifexists").json(path)
+    df.write.mode("overwrite").json(path)
     return path
 
 
