@@ -120,22 +120,30 @@ def write_by_date(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "a
     return write_table(df, path, fmt, mode=mode, partition_by=["year", "month", "day"])
 
 
-def purge(spark: SparkSession, path: str, fmt: str = "parquet", vacuum: bool = False) -> tuple[int, int]:
+def purge(
+    spark: SparkSession,
+    path: str,
+    fmt: str = "parquet",
+    vacuum: bool = False,
+    retain_hours: float | None = None,
+) -> tuple[int, int]:
     """Delete every row of a table and keep its schema.
 
-    Returns the row counts before and after. On Delta this is ``DELETE``,
-    followed by ``VACUUM ... RETAIN 0 HOURS`` only when ``vacuum`` is asked
-    for. On file formats the table is overwritten with an empty DataFrame of
-    the same schema, which replaces the old data files at once. Checkpoints
-    of streams that feed the table are not touched.
+    Returns the row counts before and after. On Delta this is ``DELETE``;
+    the old data files stay as history until ``vacuum`` is asked for, which
+    removes unreferenced files older than the table's retention (or
+    ``retain_hours``, which Delta only accepts below its safety limit when
+    the session allows it). On file formats the table is overwritten with an
+    empty DataFrame of the same schema, which replaces the old data files at
+    once. Checkpoints of streams that feed the table are not touched.
     """
     current = read_table(spark, path, fmt)
     before = current.count()
     if fmt == "delta":
         spark.sql(f"DELETE FROM delta.`{path}`")
         if vacuum:
-            spark.conf.set("spark.databricks.delta.retentionDurationCheck.enabled", "false")
-            spark.sql(f"VACUUM delta.`{path}` RETAIN 0 HOURS")
+            retain = "" if retain_hours is None else f" RETAIN {retain_hours} HOURS"
+            spark.sql(f"VACUUM delta.`{path}`{retain}")
     else:
         empty = spark.createDataFrame([], current.schema)
         empty.write.format(fmt).mode("overwrite").save(path)
