@@ -399,3 +399,39 @@ SELECT facility, day, count(*) AS messages,
     CAST(count_if(list_contains(names, 'IN1')) AS BIGINT) AS with_in1
 FROM rows WHERE day IS NOT NULL GROUP BY ALL
 """
+
+# The standard record read back from its JSON form equals the parse itself.
+JSON_TO_COLUMNS_SQL = HL7_STANDARDIZE_SQL
+
+HL7_STREAM_TO_BRONZE_SQL = f"""
+WITH {HL7_STANDARD_RECORD_CTE}
+SELECT topic, "partition", "offset", "timestamp", raw, sending_facility, message_datetime, patient_id, last_name,
+       first_name, dob, gender, provider_id, primary_diagnosis_code, claim_id, payer_name, claim_start_date,
+       claim_end_date
+FROM std
+"""
+
+HL7_STREAM_PREVIEW_SQL = """
+SELECT decode(value) AS message FROM hl7_feed
+"""
+
+HL7_PURGE_BRONZE_SQL = """
+SELECT count(*) AS rows_before, CAST(0 AS BIGINT) AS rows_after FROM hl7_feed
+"""
+
+HL7_UPSERT_MESSAGES_SQL = f"""
+WITH {_KEYED_CTE}
+SELECT facility, control_id, "partition", "offset", "timestamp", raw FROM firsts WHERE rn = 1
+"""
+
+WINDOWED_MESSAGE_VOLUME_SQL = f"""
+WITH {_KEYED_CTE},
+timed_rows AS (
+    SELECT facility, message_type,
+        CASE WHEN regexp_full_match(event_time[1:14], '[0-9]{{14}}')
+             THEN try_strptime(event_time[1:14], '%Y%m%d%H%M%S') END AS event_ts
+    FROM keyed WHERE raw IS NOT NULL
+)
+SELECT facility, message_type, date_trunc('hour', event_ts) AS window_start, count(*) AS messages
+FROM timed_rows WHERE event_ts IS NOT NULL GROUP BY ALL
+"""

@@ -35,8 +35,10 @@ SELECT response_id, file_name, l.id AS id, l.set_id AS set_id, l.version AS vers
 FROM labels WHERE l IS NOT NULL
 """
 
-LABEL_LATEST_VERSION_SQL = f"""
-WITH {LABELS_CTE},
+# Each label id's rows ranked by version (as an integer, unparseable lowest),
+# then fetch time, then response.
+_RANKED_LABELS_CTE = f"""
+{LABELS_CTE},
 ranked AS (
     SELECT l.id AS id, l.set_id AS set_id, TRY_CAST(l.version AS INTEGER) AS version, l.effective_time AS effective_time,
            response_id, fetched_at
@@ -47,7 +49,10 @@ ordered AS (
                                  fetched_at DESC, response_id DESC) AS rn,
               count(*) OVER (PARTITION BY id) AS seen
     FROM ranked
-)
+)"""
+
+LABEL_LATEST_VERSION_SQL = f"""
+WITH {_RANKED_LABELS_CTE}
 SELECT id, set_id, version, effective_time, response_id, seen FROM ordered WHERE rn = 1
 """
 
@@ -63,3 +68,30 @@ WITH r AS (
 )
 SELECT response_id, file_name, reason, body FROM r WHERE reason IS NOT NULL
 """
+
+# Unified labels under the landed api mappings.
+DRUG_LABELS_UNIFY_SQL = f"""
+WITH {LABELS_CTE}
+SELECT response_id, file_name, l.id AS label_id, l.set_id AS label_set_id, l.version AS version,
+       l.effective_time AS approval_time, l.product AS product, l.route AS routes, l.indications AS indications
+FROM labels WHERE l IS NOT NULL
+"""
+
+DRUG_LABELS_QUALITY_GATE_SQL = f"""
+WITH {LABELS_CTE}
+SELECT response_id, file_name, l.id AS label_id, l.set_id AS label_set_id, l.version AS version,
+       l.effective_time AS approval_time, l.product AS product, l.route AS routes, l.indications AS indications
+FROM labels WHERE l IS NOT NULL AND l.effective_time IS NULL
+"""
+
+SINK_JSON_SNAPSHOT_SQL = DRUG_LABELS_UNIFY_SQL
+
+PROMOTE_ZONE_SQL = f"""
+WITH {LABELS_CTE}
+SELECT count(*) AS rows_copied FROM labels WHERE l IS NOT NULL
+"""
+
+LABEL_UPSERT_LATEST_SQL = f"""
+WITH {_RANKED_LABELS_CTE}
+SELECT id, set_id, version, effective_time, response_id FROM ordered WHERE rn = 1
+"""

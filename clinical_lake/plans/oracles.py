@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from clinical_lake.plans import claims_sql, hl7_sql, labels_sql
+from clinical_lake.plans import audit_sql, claims_sql, hl7_sql, labels_sql
 
 ORACLE_SQL: dict[str, str] = {
     "hl7_standardize": hl7_sql.HL7_STANDARDIZE_SQL,
@@ -37,4 +37,16 @@ ORACLE_SQL: dict[str, str] = {
     "drug_labels_bronze_load": labels_sql.DRUG_LABELS_BRONZE_LOAD_SQL,
     "label_latest_version": labels_sql.LABEL_LATEST_VERSION_SQL,
     "label_body_quarantine": labels_sql.LABEL_BODY_QUARANTINE_SQL,
+    "json_to_columns": hl7_sql.JSON_TO_COLUMNS_SQL,
+    "hl7_stream_to_bronze": hl7_sql.HL7_STREAM_TO_BRONZE_SQL,
+    "hl7_stream_preview": hl7_sql.HL7_STREAM_PREVIEW_SQL,
+    "hl7_purge_bronze": hl7_sql.HL7_PURGE_BRONZE_SQL,
+    "hl7_upsert_messages": hl7_sql.HL7_UPSERT_MESSAGES_SQL,
+    "windowed_message_volume_stream": hl7_sql.WINDOWED_MESSAGE_VOLUME_SQL,
+    "drug_labels_unify": labels_sql.DRUG_LABELS_UNIFY_SQL,
+    "drug_labels_quality_gate": labels_sql.DRUG_LABELS_QUALITY_GATE_SQL,
+    "sink_json_snapshot": labels_sql.SINK_JSON_SNAPSHOT_SQL,
+    "promote_zone": labels_sql.PROMOTE_ZONE_SQL,
+    "label_upsert_latest": labels_sql.LABEL_UPSERT_LATEST_SQL,
+    "unified_key_audit": audit_sql.UNIFIED_KEY_AUDIT_SQL,
 }
