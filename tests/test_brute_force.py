@@ -1,6 +1,5 @@
 """Jobs without reference SQL, checked against plain-Python versions."""
 
-import collections
 import hashlib
 import hmac
 import json
