@@ -19,6 +19,7 @@ import datetime as _dt
 import os
 import tempfile
 import uuid
+import zipfile
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,63 +61,67 @@ def build_session(
     return spark
 
 
-_SHIPPED: set[str] = set()
+_SHIPPED: dict[str, tempfile.TemporaryDirectory] = {}
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
     Jobs that run Python on executors (``mapInPandas``, grouped state)
-    import it there. When the package is not installed on the cluster, a
-    zip of it is placed in the lake root and added with ``addPyFile`` once
-    per application.
+    import it there. The archive is built in a temporary folder of the
+    driver, once per application, and ``addPyFile`` serves it to every
+    executor, so no shared folder is needed.
     """
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
-    import zipfile
-
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = f"{lake_root(spark)}/_code/{app}"
-    local = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local, exist_ok=True)
-    archive = f"{local}/clinical_lake.zip"
+    folder = tempfile.TemporaryDirectory(prefix="clinical-lake-code-")
+    archive = os.path.join(os.path.realpath(folder.name), "clinical_lake.zip")
     with zipfile.ZipFile(archive, "w") as zf:
-        for folder, _, files in os.walk(package_dir):
+        for parent, _, files in os.walk(package_dir):
             for name in files:
-                if name.endswith(".py"):
-                    full = os.path.join(folder, name)
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(parent, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)
+    _SHIPPED[app] = folder
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is set yet, the one named
+    by ``spark.checkpoint.dir``, else a folder in the configured lake root,
+    else (local mode only) a temporary folder."""
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        root = spark.conf.get(LAKE_ROOT_CONF, None)
+        if not folder and root:
+            folder = root.rstrip("/") + "/_spark_checkpoints"
+        if not folder:
+            if not _is_local(spark):
+                raise RuntimeError(
+                    f"Set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder; "
+                    "a cluster cannot write the lake to a machine-local folder."
+                )
+            folder = tempfile.mkdtemp(prefix="clinical-lake-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.startswith("local") and "cluster" not in spark.sparkContext.master
 
 
 def lake_root(spark: SparkSession) -> str:
     """Shared folder under which jobs place their lakes (see module doc)."""
+    context_dir = ensure_checkpoint_dir(spark)
     root = spark.conf.get(LAKE_ROOT_CONF, None)
     if root:
         return root.rstrip("/")
     # The configured folder is stable across applications; the context's
     # own checkpoint folder adds a per-application subfolder.
-    checkpoint_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-    if not checkpoint_dir:
-        checkpoint_dir = spark.sparkContext.getCheckpointDir()
-    if not checkpoint_dir:
-        if not _is_local(spark):
-            raise RuntimeError(
-                f"Set {LAKE_ROOT_CONF} or spark.checkpoint.dir to a shared folder; "
-                "a cluster cannot write the lake to a machine-local folder."
-            )
-        checkpoint_dir = tempfile.mkdtemp(prefix="clinical-lake-")
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
-        checkpoint_dir = spark.sparkContext.getCheckpointDir() or checkpoint_dir
-    return checkpoint_dir.rstrip("/") + "/clinical_lake"
+    return (spark.conf.get("spark.checkpoint.dir", None) or context_dir).rstrip("/") + "/clinical_lake"
 
 
 @dataclass(frozen=True)
@@ -143,12 +148,19 @@ class Lake:
         return table_exists(self.path(zone, source))
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """The file system that holds ``path`` and the path as Hadoop knows it."""
+    jvm = spark.sparkContext._jvm
+    where = jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
+
+
 def table_exists(path: str) -> bool:
-    """Whether a table folder holds data (local paths and file URIs)."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" in local:
-        return True
-    return os.path.isdir(local) and any(not n.startswith(("_", ".")) for n in os.listdir(local))
+    """Whether a table folder, on any file system Spark can reach, holds data."""
+    fs, where = hadoop_path(SparkSession.getActiveSession(), path)
+    if not fs.exists(where):
+        return False
+    return any(not status.getPath().getName().startswith(("_", ".")) for status in fs.listStatus(where))
 
 
 def input_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
