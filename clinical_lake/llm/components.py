@@ -1,0 +1,36 @@
+"""Connected components of a graph that only Spark holds."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinical_lake.llm.runtime import saved
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the smallest node it is connected to, for every
+    node of ``edges`` (columns ``a`` and ``b``; the direction has no meaning).
+
+    Alternates two steps until no edge changes: each node links its larger
+    neighbours, then itself and its smaller ones, to the smallest node it sees.
+    The graph turns into stars in about log(size) passes even when it is a long
+    chain. The smallest neighbour comes from a partially aggregated minimum and
+    a join, so that a node with very many neighbours is not one task's work.
+    """
+    links = saved(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    before = None
+    while (now := _fingerprint(links)) != before:
+        before = now
+        both = links.union(links.select("b", "a"))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+        large = both.where("b > a").join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).where("a <> b").distinct()
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        small = large.join(low, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("low").alias("b"))
+        links = saved(small.where("a <> b").distinct())
+    roots = links.select(F.col("b").alias("a"), "b").distinct()
+    return links.union(roots).toDF("node", "root")
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")), F.sum(F.xxhash64("b", "a").cast("decimal(38,0)"))).first())
