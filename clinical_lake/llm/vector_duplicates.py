@@ -68,14 +68,15 @@ def robust_graph(units: np.ndarray, settings: GraphSettings) -> np.ndarray:
 
 def search_in_range(units: np.ndarray, graph: np.ndarray, start: int, least: float, beam: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of rows with a cosine of ``least`` or more, found by walking from
-    ``start`` towards each row (all rows at once, each with its own beam), on
-    through everything in range that comes up."""
+    ``start`` and from the row's own place in the graph (all rows at once, each
+    with its own beam), on through everything in range that comes up."""
     n, row = len(units), np.arange(len(units))
     seen = np.full((n, beam), -1)
     cosine = np.full((n, beam), -2.0, units.dtype)
     seen[:, 0], cosine[:, 0] = start, units @ units[start]
+    seen[:, 1], cosine[:, 1] = row, np.where(row == start, -2, 1)
     done = np.ones((n, beam), bool)
-    done[:, 0] = False
+    done[:, 0], done[:, 1] = False, row == start
     found: list[np.ndarray] = []
     live = row
     while len(live):
