@@ -14,8 +14,7 @@ from clinical_lake.session import ensure_checkpoint_dir, input_table, ship_packa
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table; also makes this package importable on executors."""
-    ship_package(spark)
+    """One input table."""
     return input_table(spark, data_dir, name)
 
 
@@ -23,6 +22,7 @@ def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the session's checkpoint folder, which all executors
     share: later steps read it back, also after an executor is lost, and its
     Python functions run only once."""
+    ship_package(df.sparkSession)
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint()
 
@@ -43,6 +43,7 @@ def text_column(fn: Callable[[list[bytes]], pa.Array], returns: str) -> Callable
         return pa.concat_arrays(parts)
 
     apply.__annotations__ = {"texts": pa.Array, "return": pa.Array}
+    ship_package(SparkSession.active())
     return F.arrow_udf(apply, returns).asNondeterministic()
 
 

@@ -4,8 +4,8 @@ A document is a TF-IDF vector over the terms that set toxic examples apart:
 words and word beginnings. Its nearest examples by exact cosine vote on it,
 weighted by their similarity. The examples sit in an inverted index whose
 postings come in blocks, each with its largest weight per term: the search
-takes blocks by the highest cosine they could hold and stops once no block left
-can beat the examples found.
+starts with the blocks that could hold the highest cosines, and then reads only
+those that could still beat the examples found.
 """
 
 from __future__ import annotations
@@ -48,7 +48,7 @@ class Training:
 class NearestExamples:
     """Labelled examples as TF-IDF vectors in a block-max inverted index."""
 
-    BLOCK = 64
+    BLOCK, FIRST = 64, 8
 
     def __init__(self, idf: dict[str, float], examples: list[dict[str, int]], labels: list[int], ids: list[int], priors: tuple[float, float], nearest: int = 15):
         self.idf, self.nearest, self.priors = idf, nearest, priors
@@ -68,7 +68,7 @@ class NearestExamples:
         self.blocks = []
         for at, weight in self.postings:
             blocks, first = np.unique(at // self.BLOCK, return_index=True)
-            self.blocks.append((blocks, np.maximum.reduceat(weight, first) if len(first) else weight, np.append(first, len(at))))
+            self.blocks.append((blocks, np.maximum.reduceat(weight, first) if len(first) else weight))
         # Without any term a document has no neighbours; those examples are its like.
         bare = np.array([not v for v in vectors], bool)
         self.no_terms = self._share(self.trust[bare], self.labels[bare]) if labels else priors[1]
@@ -98,25 +98,34 @@ class NearestExamples:
         """Exact nearest examples and their cosines; of equal ones the first."""
         most = np.zeros(-(-len(self.labels) // self.BLOCK))
         for t, w in vector.items():
-            blocks, weight, _ = self.blocks[t]
+            blocks, weight = self.blocks[t]
             most[blocks] += w * weight
-        best_at, best = np.zeros(0, np.int64), np.zeros(0)
-        order = np.argsort(-most, kind="stable")
-        for block in order[: np.count_nonzero(most)]:
-            if len(best) == self.nearest and most[block] < best[-1] - 1e-12:
-                break
-            cosine = np.zeros(self.BLOCK)
-            for t, w in vector.items():
-                blocks, _, first = self.blocks[t]
-                i = int(np.searchsorted(blocks, block))
-                if i < len(blocks) and blocks[i] == block:
-                    at, weight = self.postings[t]
-                    cosine[at[first[i] : first[i + 1]] - block * self.BLOCK] += w * weight[first[i] : first[i + 1]]
-            hit = np.flatnonzero(cosine)
-            best_at, best = np.append(best_at, hit + block * self.BLOCK), np.append(best, cosine[hit])
-            top = np.lexsort((best_at, -best))[: self.nearest]
-            best_at, best = best_at[top], best[top]
-        return best_at, best
+        order = np.argsort(-most, kind="stable")[: np.count_nonzero(most)]
+        at, cosine = self._best_of(vector, order[: self.FIRST])
+        rest = order[self.FIRST :]
+        if len(at) == self.nearest:
+            rest = rest[most[rest] >= cosine[-1] - 1e-12]
+        if len(rest):
+            more, also = self._best_of(vector, rest)
+            at, cosine = np.append(at, more), np.append(cosine, also)
+            best = np.lexsort((at, -cosine))[: self.nearest]
+            at, cosine = at[best], cosine[best]
+        return at, cosine
+
+    def _best_of(self, vector: dict[int, float], blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Nearest examples among those in ``blocks``."""
+        cosine = np.zeros(len(self.labels))
+        chosen = np.zeros(-(-len(self.labels) // self.BLOCK), bool)
+        chosen[blocks] = True
+        for t, w in vector.items():
+            at, weight = self.postings[t]
+            inside = chosen[at // self.BLOCK]
+            cosine[at[inside]] += w * weight[inside]
+        hit = np.flatnonzero(cosine)
+        if len(hit) > self.nearest:
+            hit = hit[cosine[hit] >= np.partition(cosine[hit], -self.nearest)[-self.nearest]]
+        best = hit[np.lexsort((hit, -cosine[hit]))[: self.nearest]]
+        return best, cosine[best]
 
     def score(self, text: str) -> tuple[float, list[int]]:
         """Calibrated share of toxic votes, and the examples that voted."""

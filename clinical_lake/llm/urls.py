@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinical_lake.llm.runtime import table
+from clinical_lake.session import ship_package
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -119,6 +120,7 @@ def judge_urls(
     rule's path; the longest fitting rule decides. NULL URLs and URLs without
     ``://`` have empty host and path, which no rule fits. Repeated rows are
     judged alike; other columns are ignored."""
+    ship_package(pages.sparkSession)
     automaton = GlobAutomaton(rules)
 
     def winner(urls: pa.Array) -> pa.Array:
