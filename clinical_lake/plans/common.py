@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-import secrets
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clinical_lake.functions.tokens import TokenKey
-from clinical_lake.session import Lake, input_table
+from clinical_lake.session import REDACTION_REGEX, Lake, input_table
 
 TOKEN_KEY_CONF = "spark.clinical_lake.token_key"
 AS_OF = "2025-01-01"
@@ -33,12 +31,16 @@ def lake_for(spark: SparkSession, job: str, lake: Lake | None) -> Lake:
 
 
 def token_key(spark: SparkSession, key: TokenKey | str | bytes | None = None) -> TokenKey:
-    """The caller's key; else the session's ``spark.clinical_lake.token_key``;
-    else a random key for this run only (tokens then match within the run
-    but not across runs). The key is never written to any table."""
-    if key is not None:
-        return key if isinstance(key, TokenKey) else TokenKey.from_secret(key)
-    configured = spark.conf.get(TOKEN_KEY_CONF, None)
-    if configured:
-        return TokenKey.from_secret(configured)
-    return TokenKey.from_secret(secrets.token_hex(32))
+    """The caller's key, else the session's ``spark.clinical_lake.token_key``.
+    Without either no token can be made: a made-up key would give one patient
+    another token in every run. From here on the session hides the key's pads
+    in plans and event logs, beside whatever it hides already."""
+    secret = key if key is not None else spark.conf.get(TOKEN_KEY_CONF, None)
+    if not secret:
+        raise ValueError(f"tokenization needs a key: pass key= or set {TOKEN_KEY_CONF}")
+    hidden = spark.conf.get("spark.sql.redaction.string.regex", None)
+    if not hidden:
+        spark.conf.set("spark.sql.redaction.string.regex", REDACTION_REGEX)
+    elif REDACTION_REGEX not in hidden:
+        spark.conf.set("spark.sql.redaction.string.regex", f"{REDACTION_REGEX}|(?:{hidden})")
+    return secret if isinstance(secret, TokenKey) else TokenKey.from_secret(secret)

@@ -48,8 +48,9 @@ def _touched(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame | Non
 
 
 def _overwrite_buckets(df: DataFrame, path: str) -> None:
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    df.write.mode("overwrite").partitionBy(BUCKET).parquet(path)
+    """Replace the buckets that ``df`` holds, with one file for each."""
+    writer = df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BUCKET).parquet(path)
 
 
 def merge_keep_best(

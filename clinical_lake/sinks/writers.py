@@ -10,11 +10,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from clinical_lake.session import hadoop_path
+
 
 @dataclass(frozen=True)
 class WriteResult:
@@ -58,7 +61,8 @@ def write_table(
     if overwrite_schema and fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        # Overwriting replaces only the partitions that get rows.
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.save(path)
     return WriteResult(path, int(obs.get.get("rows", 0)))
 
@@ -120,6 +124,15 @@ def write_by_date(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "a
     return write_table(df, path, fmt, mode=mode, partition_by=["year", "month", "day"])
 
 
+def _set_aside(spark: SparkSession, path: str) -> None:
+    """Move a table's data to a folder beside it whose name readers ignore."""
+    fs, table = hadoop_path(spark, path)
+    _, aside = hadoop_path(spark, f"{table.getParent()}/_purged/{table.getName()}-{uuid.uuid4().hex}")
+    fs.mkdirs(aside.getParent())
+    if not fs.rename(table, aside):
+        raise OSError(f"could not move {path} to {aside}")
+
+
 def purge(
     spark: SparkSession,
     path: str,
@@ -133,9 +146,10 @@ def purge(
     the old data files stay as history until ``vacuum`` is asked for, which
     removes unreferenced files older than the table's retention (or
     ``retain_hours``, which Delta only accepts below its safety limit when
-    the session allows it). On file formats the table is overwritten with an
-    empty DataFrame of the same schema, which replaces the old data files at
-    once. Checkpoints of streams that feed the table are not touched.
+    the session allows it). On file formats an empty file of the same schema
+    takes the place of the data; the old files move to a ``_purged`` folder
+    beside the table, or with ``vacuum`` are replaced at once.
+    Checkpoints of streams that feed the table are not touched.
     """
     current = read_table(spark, path, fmt)
     before = current.count()
@@ -146,6 +160,8 @@ def purge(
             spark.sql(f"VACUUM delta.`{path}`{retain}")
     else:
         empty = spark.createDataFrame([], current.schema)
+        if not vacuum:
+            _set_aside(spark, path)
         empty.write.format(fmt).mode("overwrite").save(path)
     after = read_table(spark, path, fmt).count()
     return before, after

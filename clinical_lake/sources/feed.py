@@ -34,16 +34,16 @@ FEED_SCHEMA = StructType(
 POSITION_COLUMNS = ["topic", "partition", "offset", "timestamp"]
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch scan that yields fewer partitions than the
-    cluster can work on (one big row group, a few large files), so message
-    parsing runs on every core. A scan that is already split finely enough,
-    as a landed feed of many files is, is returned as it is, with no
-    shuffle. Streams are never touched."""
-    if df.isStreaming:
-        return df
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
+PARTITIONS_CONF = "spark.clinical_lake.feed_partitions"
+
+
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal a batch scan out to ``partitions`` tasks, when the caller or the
+    session setting ``spark.clinical_lake.feed_partitions`` asks for it: worth
+    its shuffle where a feed comes as few large row groups. Otherwise, and for
+    streams, the scan stays as it is."""
+    partitions = partitions or int(df.sparkSession.conf.get(PARTITIONS_CONF, "0"))
+    return df if df.isStreaming or not partitions else df.repartition(partitions)
 
 
 def decoded(feed: DataFrame) -> DataFrame:

@@ -10,30 +10,22 @@ there, then stop); pass ``continuous=True`` to keep it running instead.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import (
-    ArrayType,
-    IntegerType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
 
 from clinical_lake.functions import hl7 as H
 from clinical_lake.operators import hl7 as O
-from clinical_lake.session import ship_package
+from clinical_lake.operators.dedup import pick_per_key
+from clinical_lake.session import table_exists
 from clinical_lake.sources.feed import decoded
 
 
+BRONZE_COLUMNS = ["topic", "partition", "offset", "timestamp", "raw", *O.STANDARD_COLUMNS]
+
+
 def run(writer: DataStreamWriter, path: str | None = None, continuous: bool = False) -> StreamingQuery:
     """Start a query; by default process all available input and return
     once it has stopped."""
@@ -51,158 +43,83 @@ def bronze_rows(feed: DataFrame) -> DataFrame:
     """Feed records as bronze rows: position, raw text and the standard
     record. One row per record, nothing filtered or reordered."""
     rows = O.standardize(decoded(feed), "raw")
-    return rows.select("topic", "partition", "offset", "timestamp", "raw", *O.STANDARD_COLUMNS)
+    return rows.select(*BRONZE_COLUMNS)
 
 
-def to_bronze(feed: DataFrame, table: str, checkpoint: str, fmt: str = "parquet", continuous: bool = False) -> StreamingQuery:
-    """Append parsed feed records to the bronze table."""
-    writer = (
-        bronze_rows(feed).writeStream.format(fmt).outputMode("append").option("checkpointLocation", checkpoint)
-    )
-    return run(writer, table, continuous)
+def run_batches(feed: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, continuous: bool = False) -> StreamingQuery:
+    """Hand every micro-batch to ``write`` with its number. A batch that is
+    replayed after a stop keeps its number, so writing each batch to a folder
+    of its own (see :func:`save_batch`) never duplicates rows."""
+    return run(feed.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), None, continuous)
 
 
-def preview(
-    feed: DataFrame,
-    table: str,
-    checkpoint: str,
-    show_rows: int = 20,
-    printer: Callable[[DataFrame], None] | None = None,
-    continuous: bool = False,
-) -> StreamingQuery:
-    """Print decoded payloads untruncated as they arrive.
+def save_batch(rows: DataFrame, table: str, batch_id: int, source: str = "feed", fmt: str = "parquet") -> None:
+    """Replace one batch of one source in ``table``. Readers need no log of the
+    stream, so the table may be purged, or fed by several streams."""
+    rows.write.format(fmt).mode("overwrite").save(f"{table}/stream={source}/batch={batch_id}")
 
-    Up to ``show_rows`` rows of each micro-batch are printed with no column
-    truncation; every decoded message is also kept in ``table`` so the
-    preview can be inspected afterwards.
-    """
-    messages = feed.select(H.decode_payload(F.col("value")).alias("message"))
 
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        if printer is not None:
-            printer(batch)
-        else:
-            batch.show(show_rows, truncate=False)
-        batch.write.mode("append").parquet(table)
-
-    writer = messages.writeStream.foreachBatch(emit).option("checkpointLocation", checkpoint)
-    return run(writer, None, continuous)
-
-
-_DEDUP_OUT = StructType(
-    [
-        StructField("facility", StringType()),
-        StructField("control_id", StringType()),
-        StructField("partition", IntegerType()),
-        StructField("offset", LongType()),
-        StructField("timestamp", TimestampType()),
-        StructField("raw", StringType()),
-    ]
-)
-# Per bucket: the keys kept recently and when (epoch microseconds).
-_DEDUP_STATE = StructType(
-    [
-        StructField("facility", ArrayType(StringType())),
-        StructField("control_id", ArrayType(StringType())),
-        StructField("kept_us", ArrayType(LongType())),
-    ]
-)
-_OUT_COLUMNS = [f.name for f in _DEDUP_OUT.fields]
-_KEY = ["facility", "control_id"]
+def stream_table(spark: SparkSession, table: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
+    """Rows of a table that streams write, without its folder columns."""
+    return spark.read.format(fmt).load(table).select(*columns)
 
 
-def _micros(ts: pd.Series) -> np.ndarray:
-    return ts.to_numpy(dtype="datetime64[us]").astype("int64")
+def to_bronze(feed: DataFrame, table: str, checkpoint: str, fmt: str = "parquet", continuous: bool = False) -> StreamingQuery:
+    """Append parsed feed records to the bronze table."""
+    return run_batches(bronze_rows(feed), lambda rows, n: save_batch(rows, table, n, fmt=fmt), checkpoint, continuous)
 
 
-def _resolve_bucket(window_us: int):
-    """State function for one hash bucket of message keys.
+def _print_message(row: Row) -> None:
+    print(row["message"], flush=True)
 
-    Rows of a micro-batch are resolved per key in arrival order: a row is
-    kept when its key has no kept row yet, or when it arrives more than the
-    window after the key's last kept row. Keys seen once in the batch and
-    not in state (nearly all of them) take a vectorized path; only keys with
-    several rows are walked one by one.
-    """
 
-    def fn(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            f, c, k = state.get
-            known = pd.DataFrame({"facility": f, "control_id": c, "kept_us": np.asarray(k, dtype="int64")})
-        else:
-            known = pd.DataFrame({"facility": [], "control_id": [], "kept_us": np.array([], dtype="int64")})
-        frames = [b for b in batches if len(b)]
-        out = None
-        if frames:
-            rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-            rows = rows.assign(_us=_micros(rows["timestamp"]))
-            rows = rows.sort_values([*_KEY, "_us", "partition", "offset"], kind="stable", ignore_index=True)
-            rows = rows.merge(known, on=_KEY, how="left")
-            sizes = rows.groupby(_KEY, sort=False, dropna=False)["_us"].transform("size")
-            single = sizes.to_numpy() == 1
-            prior = rows["kept_us"].to_numpy(dtype="float64")
-            keep = np.zeros(len(rows), dtype=bool)
-            keep[single] = np.isnan(prior[single]) | (rows["_us"].to_numpy()[single] > prior[single] + window_us)
-            multi = np.flatnonzero(~single)
-            if len(multi):
-                last_key, last_kept = None, None
-                us = rows["_us"].to_numpy()
-                fac, ctl = rows["facility"].to_numpy(), rows["control_id"].to_numpy()
-                for i in multi:
-                    key = (fac[i], ctl[i])
-                    if key != last_key:
-                        last_key = key
-                        last_kept = None if np.isnan(prior[i]) else int(prior[i])
-                    if last_kept is None or us[i] > last_kept + window_us:
-                        keep[i] = True
-                        last_kept = int(us[i])
-            out = rows[keep]
-            latest = out.groupby(_KEY, sort=False)["_us"].max().reset_index().rename(columns={"_us": "kept_us"})
-            known = pd.concat([known.set_index(_KEY).drop(latest.set_index(_KEY).index, errors="ignore").reset_index(), latest])
-        watermark_us = state.getCurrentWatermarkMs() * 1000
-        known = known[known["kept_us"] + window_us >= watermark_us]
-        if len(known):
-            state.update((known["facility"].tolist(), known["control_id"].tolist(), known["kept_us"].astype("int64").tolist()))
-            state.setTimeoutTimestamp(int(known["kept_us"].max() + window_us) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if out is not None and len(out):
-            yield out[_OUT_COLUMNS]
-
-    return fn
-
-
-def drop_redeliveries(feed: DataFrame, delay: str = "1 hour", buckets: int | None = None) -> DataFrame:
-    """Keep the first arrival of each (MSH-4, MSH-10) and any copy arriving
-    more than ``delay`` after the last kept one; records without a key all
-    pass.
-
-    Arrival ``timestamp`` is the event time, with a watermark of ``delay``.
-    Keys are hashed into ``buckets`` state groups; each group's state holds
-    the keys it kept within the window, pruned as the watermark advances, so
-    state stays bounded by the keys seen in the last ``delay``. Raise
-    ``buckets`` with the cluster size: each bucket is one unit of work per
-    micro-batch. By default there is one bucket per shuffle partition of the
-    session; the count must stay the same for the life of a checkpoint,
-    since it decides which state group holds a key (Spark likewise keeps a
-    stateful query's shuffle partitions fixed in its checkpoint).
-    """
-    if buckets is None:
-        buckets = int(feed.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    keyed = O.message_key(decoded(feed), "raw").select(*_OUT_COLUMNS)
-    ship_package(feed.sparkSession)
-    has_key = O.has_message_key()
-    window_us = int(pd.Timedelta(delay) / pd.Timedelta(microseconds=1))
-    deduped = (
-        keyed.where(has_key)
-        .withWatermark("timestamp", delay)
-        .withColumn("_bucket", F.pmod(F.xxhash64(*_KEY), F.lit(buckets)))
-        .groupBy("_bucket")
-        .applyInPandasWithState(
-            _resolve_bucket(window_us), _DEDUP_OUT, _DEDUP_STATE, "append", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-    return deduped.unionByName(keyed.where(~has_key))
+def preview(feed: DataFrame, checkpoint: str, show: Callable[[Row], None] = _print_message, continuous: bool = False) -> StreamingQuery:
+    """Print every decoded payload, whole, as it arrives. The tasks that read
+    the records print them (to the executors' output); no table is written."""
+    messages = feed.select(H.decode_payload(F.col("value")).alias("message"))
+    return run(messages.writeStream.foreach(show).option("checkpointLocation", checkpoint), None, continuous)
+
+
+KEPT_COLUMNS = ["facility", "control_id", "partition", "offset", "timestamp", "raw"]
+_KEY = ["facility", "control_id"]
+_ARRIVAL = ["timestamp", "partition", "offset"]
+
+
+def keep_first_arrivals(
+    feed: DataFrame, table: str, checkpoint: str, delay: str = "1 hour", extra: tuple[str, ...] = (), fmt: str = "parquet", continuous: bool = False
+) -> StreamingQuery:
+    """Write the first record to arrive of each message key (MSH-4, MSH-10),
+    however late it is, and any copy whose ``timestamp`` is more than ``delay``
+    after that first one's. Records without a key all pass. ``extra`` names
+    further feed columns to keep.
+
+    The state is a table beside the query's checkpoint: each key seen, once,
+    with the time of its first record. A batch looks its own keys up there and
+    adds the new ones, so memory doesn't grow with the keys, and raw text only
+    moves with the batch."""
+    seen = f"{checkpoint}-keys"
+    columns = [*extra, *KEPT_COLUMNS]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        raw = H.decode_payload(F.col("value")).alias("raw")
+        rows = O.message_key(batch.select("topic", "partition", "offset", "timestamp", *extra, raw), "raw").select(*columns).persist()
+        keyed, others = rows.where(O.has_message_key()), rows.where(~O.has_message_key())
+        take = [c for c in columns if c not in _KEY]
+        first = pick_per_key(keyed, _KEY, _ARRIVAL, take, earliest=True, count_as=None)
+        known = spark.createDataFrame([], "facility string, control_id string, first_at timestamp, batch int")
+        if table_exists(seen):
+            known = spark.read.schema(known.schema).parquet(seen).where(F.col("batch") < batch_id)
+        known = known.drop("batch")
+        new = first.join(known, _KEY, "left_anti")
+        starts = known.unionByName(new.select(*_KEY, F.col("timestamp").alias("first_at")))
+        later = keyed.join(starts, _KEY).where(F.col("timestamp") > F.col("first_at") + F.expr(f"INTERVAL {delay}"))
+        kept = new.select(*columns).unionByName(later.select(*columns)).unionByName(others)
+        save_batch(kept, table, batch_id, fmt=fmt)
+        new.select(*_KEY, F.col("timestamp").alias("first_at")).write.mode("overwrite").parquet(f"{seen}/batch={batch_id}")
+        rows.unpersist()
+
+    return run_batches(feed, write, checkpoint, continuous)
 
 
 def hourly_volume(feed: DataFrame, lateness: str = "14 days") -> DataFrame:

@@ -15,7 +15,7 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="clinical_lake_tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="clinical_lake_tests", shuffle_partitions=8, conf={"spark.clinical_lake.token_key": "a key for tests"})
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="clinical-lake-tests-"))
     s.sparkContext.setLogLevel("ERROR")

@@ -166,7 +166,7 @@ def test_quality_gate_fails_after_dead_letters(spark, small_dir):
     from clinical_lake.operators.quality import QualityGateFailed
 
     lake = _lake("gate")
-    failing = labels.drug_labels_quality_gate(spark, small_dir, lake).count()
+    failing = labels.drug_labels_quality_gate(spark, small_dir, lake, fail=False).count()
     if failing > 0:
         with pytest.raises(QualityGateFailed):
             labels.run_quality_gate(spark, lake, fail=True)

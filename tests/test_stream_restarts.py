@@ -1,16 +1,17 @@
 """Streams resume from their checkpoints: new files add exactly their
 records, and a rerun without new input adds nothing."""
 
+import datetime
 import tempfile
 
 from pyspark.sql import functions as F
 
 from clinical_lake.functions.hl7 import event_time
 from clinical_lake.operators import hl7 as O
-from clinical_lake.plans import hl7
 from clinical_lake.session import Lake
 from clinical_lake.sinks import merge
-from clinical_lake.sources.feed import decoded, read_feed_stream
+from clinical_lake.sinks.writers import purge
+from clinical_lake.sources.feed import FEED_SCHEMA, decoded, read_feed_stream
 from clinical_lake.streaming import hl7_stream as S
 from helpers import bag
 
@@ -36,43 +37,55 @@ def test_bronze_stream_takes_new_files_only(spark, small_dir):
     table, checkpoint = lake.path("bronze", "hl7"), lake.checkpoint("bronze")
     _land(first, folder, "part1")
     S.to_bronze(read_feed_stream(spark, f"{folder}/*"), table, checkpoint)
-    assert spark.read.parquet(table).count() == first.count()
+    assert S.stream_table(spark, table, S.BRONZE_COLUMNS).count() == first.count()
     S.to_bronze(read_feed_stream(spark, f"{folder}/*"), table, checkpoint)
-    assert spark.read.parquet(table).count() == first.count()
+    assert S.stream_table(spark, table, S.BRONZE_COLUMNS).count() == first.count()
     _land(second, folder, "part2")
     S.to_bronze(read_feed_stream(spark, f"{folder}/*"), table, checkpoint)
     whole = S.bronze_rows(spark.read.parquet(f"{small_dir}/hl7_feed.parquet"))
-    assert bag(spark.read.parquet(table).collect()) == bag(whole.collect())
+    assert bag(S.stream_table(spark, table, S.BRONZE_COLUMNS).collect()) == bag(whole.collect())
 
 
-def test_dedup_stream_restart(spark, odd_dir):
-    folder, first, second = _split_feed(spark, odd_dir)
-    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
-    table, checkpoint = lake.path("bronze", "dedup"), lake.checkpoint("dedup")
+def _messages(spark, rows):
+    """Made-up feed records of (offset, minutes after midnight, control ID)."""
+    start = datetime.datetime(2025, 11, 1)
+    return spark.createDataFrame(
+        [("t", 0, o, start + datetime.timedelta(minutes=m), bytearray(f"MSH|^~\\&|A|NORTH|||20251101||ADT|{c}".encode()) if c else None) for o, m, c in rows],
+        FEED_SCHEMA,
+    )
+
+
+def test_first_arrivals_are_kept_however_late(spark):
+    folder, lake = tempfile.mkdtemp(prefix="feed-"), Lake(tempfile.mkdtemp(prefix="lake-"))
+    table = lake.path("bronze", "dedup")
 
     def run():
-        writer = (
-            S.drop_redeliveries(read_feed_stream(spark, f"{folder}/*"))
-            .writeStream.format("parquet")
-            .outputMode("append")
-            .option("checkpointLocation", checkpoint)
-        )
-        S.run(writer, table)
+        S.keep_first_arrivals(read_feed_stream(spark, f"{folder}/*"), table, lake.checkpoint("dedup"))
+        return sorted(r["offset"] for r in S.stream_table(spark, table, S.KEPT_COLUMNS).collect())
 
-    _land(first, folder, "part1")
-    run()
-    after_first = spark.read.parquet(table).count()
-    run()
-    assert spark.read.parquet(table).count() == after_first
-    _land(second, folder, "part2")
-    run()
-    got = spark.read.parquet(table)
-    keyed = got.where(O.has_message_key())
-    # Every sender key of the whole feed is kept, and no copy twice: all
-    # copies of a key on this data arrive within the hour.
-    want_keys = O.message_key(hl7.feed(spark, odd_dir)).where(F.col("raw").isNotNull() & O.has_message_key())
-    assert keyed.count() == keyed.select("facility", "control_id").distinct().count()
-    assert keyed.select("facility", "control_id").distinct().count() == want_keys.select("facility", "control_id").distinct().count()
+    # b: the copy at exactly one hour goes; c: both copies over an hour after the first stay.
+    _land(_messages(spark, [(1, 600, "a"), (2, 0, "b"), (3, 60, "b"), (4, 0, "c"), (5, 120, "c"), (6, 130, "c"), (7, 5, None)]), folder, "1")
+    assert run() == [1, 2, 4, 5, 6, 7]
+    assert run() == [1, 2, 4, 5, 6, 7]
+    # d is ten hours behind the newest record; a is delivered again.
+    _land(_messages(spark, [(8, 1, "d"), (9, 601, "a"), (10, 5, None)]), folder, "2")
+    assert run() == [1, 2, 4, 5, 6, 7, 8, 10]
+
+
+def test_stream_goes_on_after_a_purge(spark):
+    folder, lake = tempfile.mkdtemp(prefix="feed-"), Lake(tempfile.mkdtemp(prefix="lake-"))
+    table = lake.path("bronze", "hl7")
+
+    def run():
+        S.to_bronze(read_feed_stream(spark, f"{folder}/*"), table, lake.checkpoint("bronze"))
+        return sorted(r["offset"] for r in S.stream_table(spark, table, S.BRONZE_COLUMNS).collect())
+
+    _land(_messages(spark, [(1, 0, "a"), (2, 0, "b")]), folder, "1")
+    assert run() == [1, 2]
+    assert purge(spark, table) == (2, 0)
+    assert S.stream_table(spark, table, S.BRONZE_COLUMNS).count() == 0
+    _land(_messages(spark, [(3, 0, "c")]), folder, "2")
+    assert run() == [3]
 
 
 def test_hourly_volume_restart_no_double_count(spark, small_dir):
