@@ -123,7 +123,7 @@ def near_pairs(prints: DataFrame, distance: int, sample_rows: int = 20_000) -> D
     differ in at most ``distance`` bits; a pair may come more than once."""
     total = prints.count()
     drawn = prints.select("print").orderBy(F.xxhash64("print"), "print").limit(sample_rows).toPandas()["print"]
-    plan = plan_partitions(drawn.to_numpy(np.int64).view(np.uint64), total, distance)
+    plan = plan_partitions(np.append(drawn.to_numpy(np.int64), 0).view(np.uint64), total, distance)
 
     def keys(at: int, part: Partition, flips: list[int]) -> Column:
         value = F.col("print").bitwiseAND(F.lit(part.mask))
