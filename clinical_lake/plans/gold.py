@@ -80,9 +80,13 @@ def gold_star_schema(
     hl7 = hl7_gold_rows(spark, data_dir, k).checkpoint(eager=True)
     fact_rows = claim_gold_rows(spark, data_dir, k).checkpoint(eager=True)
 
-    patients = hl7.where(F.col("patient_token").isNotNull()).groupBy("patient_token").agg(
-        F.max_by("gender", F.col("message_time")).alias("gender"),
-        F.count(F.lit(1)).alias("messages"),
+    # Patients of either source; gender from the latest message, if there is one.
+    seen = hl7.select("patient_token", "gender", "message_time", F.lit(1).alias("seen")).unionByName(
+        fact_rows.select("patient_token", F.lit(0).alias("seen")), allowMissingColumns=True
+    )
+    patients = seen.where(F.col("patient_token").isNotNull()).groupBy("patient_token").agg(
+        F.max_by("gender", F.struct("message_time", "gender")).alias("gender"),
+        F.sum("seen").alias("messages"),
     )
     dim_patient = patients.select(surrogate(F.col("patient_token")).alias("patient_key"), "patient_token", "gender", "messages")
 

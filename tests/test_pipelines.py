@@ -182,9 +182,8 @@ def test_gold_star_schema_integrity(spark, small_dir):
     for dim, key in [("dim_patient", "patient_key"), ("dim_provider", "provider_key"), ("dim_payer", "payer_key"), ("dim_diagnosis", "diagnosis_key")]:
         table = read_table(spark, lake.path("gold", dim), "parquet")
         assert table.select(key).distinct().count() == table.count() == counts[dim]
-        if dim != "dim_patient":
-            orphans = fact.where(F.col(key).isNotNull()).join(table, key, "left_anti").count()
-            assert orphans == 0
+        orphans = fact.where(F.col(key).isNotNull()).join(table, key, "left_anti").count()
+        assert orphans == 0
     raw_ids = {r.member_id for r in claims.claims_line_dedup(spark, small_dir).collect() if r.member_id}
     stored = " ".join(str(v) for r in fact.collect() for v in r)
     assert not any(i in stored for i in raw_ids)
