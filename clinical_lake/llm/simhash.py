@@ -163,7 +163,9 @@ def near_duplicates(
     roots = connected_components(near_pairs(nodes, distance)).withColumnRenamed("node", "print")
     lowest = nodes.join(roots, "print").groupBy("root").agg(F.min("id").alias("lowest"))
     linked = roots.join(lowest, "root").select("print", "lowest")
-    component = nodes.join(linked, "print", "left").select("print", F.coalesce("lowest", "id").alias("component_id"))
+    # Saved, so that the join below reads two plain shuffles, whose large partitions
+    # Spark can split: one fingerprint may hold a third of all rows.
+    component = saved(nodes.join(linked, "print", "left").select("print", F.coalesce("lowest", "id").alias("component_id")))
     return rows.join(component, "print", "left").select(
         F.col("id").alias(id_column), F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id"
     )
