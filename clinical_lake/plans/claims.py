@@ -138,10 +138,24 @@ def _ledger(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     ledger the first time."""
     path = lake.path("ledger", "csv")
     if not lake.exists("ledger", "csv"):
-        write_table(table(spark, data_dir, "processed_ledger").select("file_name", "processed_at"), path, lake.fmt)
+        write_table(table(spark, data_dir, "processed_ledger").select("file_name", "processed_at"), f"{path}/run=0", lake.fmt)
     return read_table(spark, path, lake.fmt)
 
 
+def _this_run(spark: SparkSession, data_dir: str, lake: Lake) -> int:
+    """Number of this ingest run. A run that stopped before it reached the
+    ledger is followed by one of the same number, which replaces its rows."""
+    return (_ledger(spark, data_dir, lake).agg(F.max("run")).first()[0] or 0) + 1
+
+
+def _write_run(df: DataFrame, lake: Lake, zone: str, run: int) -> DataFrame:
+    """Write one run's rows to a folder of their own in the zone's table, and
+    read them back."""
+    path = f"{lake.path(zone, 'csv')}/run={run}"
+    write_table(df, path, lake.fmt)
+    return read_table(df.sparkSession, path, lake.fmt)
+
+
 def new_members(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     """Members whose name is not in the ledger (exact match), found before
     any member content is read."""
@@ -150,27 +164,27 @@ def new_members(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     return files.join(ledger, "member_name", "left_anti")
 
 
-def _record_processed(spark: SparkSession, lake: Lake, members: DataFrame, at: _dt.datetime) -> None:
+def _record_processed(lake: Lake, members: DataFrame, at: _dt.datetime, run: int) -> None:
     names = members.select(F.col("member_name").alias("file_name")).distinct()
     entries = names.withColumn("processed_at", F.lit(at).cast("timestamp"))
-    write_table(entries, lake.path("ledger", "csv"), lake.fmt, mode="append")
+    _write_run(entries, lake, "ledger", run)
 
 
 def ingest_new_members(spark: SparkSession, data_dir: str, lake: Lake, run_time: _dt.datetime | None = None) -> DataFrame:
-    """Land new members' lines in the raw zone, append their manifest rows,
-    then record their names in the ledger. Returns this run's manifest rows
-    (read back); a second run finds no new member and adds nothing."""
+    """Land new members' lines in the raw zone and their manifest rows, then
+    record their names in the ledger. Returns this run's manifest rows (read
+    back); a second run finds no new member and adds nothing."""
+    run = _this_run(spark, data_dir, lake)
     run_time = run_time or _dt.datetime.now(_dt.timezone.utc)
     members = new_members(spark, data_dir, lake).checkpoint(eager=True)
     lines = table(spark, data_dir, "claim_lines").join(members.select("file_id"), "file_id", "left_semi")
-    write_table(lines, lake.path("raw", "csv"), lake.fmt, mode="append")
+    _write_run(lines, lake, "raw", run)
     manifest = C.member_stats(members, lines).withColumn(
         "ingestion_timestamp", F.lit(run_time).cast("timestamp")
     )
-    run_path = lake.path("manifest", "csv")
-    write_table(manifest, run_path, lake.fmt, mode="append")
-    _record_processed(spark, lake, members, run_time)
-    return read_table(spark, run_path, lake.fmt).where(F.col("ingestion_timestamp") == F.lit(run_time).cast("timestamp"))
+    landed = _write_run(manifest, lake, "manifest", run)
+    _record_processed(lake, members, run_time, run)
+    return landed
 
 
 def claims_archive_ingest(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -186,30 +200,17 @@ def claims_archive_to_secure(
     ledger is updated only after the secure rows are written."""
     lake = lake_for(spark, "claims_archive_to_secure", lake)
     k = token_key(spark, key)
-    run_time = _dt.datetime.now(_dt.timezone.utc)
+    run_time, run = _dt.datetime.now(_dt.timezone.utc), _this_run(spark, data_dir, lake)
     members = new_members(spark, data_dir, lake).checkpoint(eager=True)
     lines = table(spark, data_dir, "claim_lines").join(members.select("file_id"), "file_id", "left_semi")
     manifest = C.member_stats(members, lines).withColumn("ingestion_timestamp", F.lit(run_time).cast("timestamp"))
-    write_table(manifest, lake.path("manifest", "csv"), lake.fmt, mode="append")
-    bronze = bronze_rows(spark, data_dir, lines).withColumn("ingested_at", F.lit(run_time).cast("timestamp"))
-    write_table(bronze, lake.path("bronze", "csv"), lake.fmt, mode="append")
-    batch = read_table(spark, lake.path("bronze", "csv"), lake.fmt).where(
-        F.col("ingested_at") == F.lit(run_time).cast("timestamp")
-    )
-    silver = batch.select(*[F.col(f"`{c}`") for c in header_columns(batch.drop("ingested_at"))])
-    write_table(silver, lake.path("silver", "csv"), lake.fmt, mode="append")
-    unified = unified_rows(spark, data_dir, silver)
-    write_table(unified, lake.path("silver_unified", "csv"), lake.fmt, mode="append")
-    secure = privacy.secure(unified, privacy.CLAIMS_POLICY, k).withColumn(
-        "ingested_at", F.lit(run_time).cast("timestamp")
-    )
-    write_table(secure, lake.path("silver_unified_secure", "csv"), lake.fmt, mode="append")
-    _record_processed(spark, lake, members, run_time)
-    return (
-        read_table(spark, lake.path("silver_unified_secure", "csv"), lake.fmt)
-        .where(F.col("ingested_at") == F.lit(run_time).cast("timestamp"))
-        .drop("ingested_at")
-    )
+    _write_run(manifest, lake, "manifest", run)
+    batch = _write_run(bronze_rows(spark, data_dir, lines), lake, "bronze", run)
+    silver = _write_run(batch.select(*[F.col(f"`{c}`") for c in header_columns(batch)]), lake, "silver", run)
+    unified = _write_run(unified_rows(spark, data_dir, silver), lake, "silver_unified", run)
+    secure = _write_run(privacy.secure(unified, privacy.CLAIMS_POLICY, k), lake, "silver_unified_secure", run)
+    _record_processed(lake, members, run_time, run)
+    return secure
 
 
 # ---------------------------------------------------------------- dedup and reports

@@ -162,6 +162,25 @@ def test_message_files_keep_inner_line_ends(spark):
     assert got == ["", "MSH|1\r\nPID|2", "MSH|3\rPID|4"]
 
 
+@pytest.mark.parametrize("job, zone", [(claims.claims_archive_ingest, "raw"), (claims.claims_archive_to_secure, "silver_unified_secure")])
+def test_archive_run_stopped_before_the_ledger_adds_no_duplicates(spark, small_dir, monkeypatch, job, zone):
+    lake = _lake("stopped")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(claims, "_record_processed", stop)
+        with pytest.raises(RuntimeError):
+            job(spark, small_dir, lake)
+    stopped = read_table(spark, lake.path(zone, "csv"), "parquet").count()
+    rows = job(spark, small_dir, lake).count()
+    assert rows > 0 and job(spark, small_dir, lake).count() == 0
+    assert read_table(spark, lake.path(zone, "csv"), "parquet").count() == stopped > 0
+    names = claims.new_members(spark, small_dir, lake)
+    assert names.count() == 0
+
+
 def test_quality_gate_fails_after_dead_letters(spark, small_dir):
     from clinical_lake.operators.quality import QualityGateFailed
 
