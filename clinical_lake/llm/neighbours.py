@@ -30,8 +30,8 @@ class PermutationIndex:
     vector is posted under, and the share of a block that is ranked anew."""
 
     pivots: np.ndarray
-    prefix: int = 96
-    reranked: float = 0.12
+    prefix: int = 192
+    reranked: float = 0.2
     block: int = 8192
 
     def order(self, vectors: np.ndarray) -> np.ndarray:
