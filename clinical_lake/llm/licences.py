@@ -172,11 +172,18 @@ def scan(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness
     return documents.select(id_column, text_column(found, returns)("text").alias("_notices")).select(id_column, F.inline("_notices"))
 
 
+def ordinary_paragraphs(documents: DataFrame, most: int = 5000) -> list[str]:
+    """Up to ``most`` paragraphs drawn from all of ``documents``; of a longer
+    one, ``STRETCH`` words from anywhere inside."""
+    words = documents.select(F.explode(F.split("text", "\n")).alias("paragraph")).select(F.xxhash64("paragraph").alias("draw"), F.split("paragraph", " ").alias("words"))
+    start = 1 + F.pmod("draw", F.greatest(F.lit(1), F.size("words") - STRETCH + 1)).cast("int")
+    part = F.array_join(F.slice("words", start, STRETCH), " ").alias("part")
+    return [r["part"] for r in words.select("draw", part).where("part <> ''").orderBy("draw", "part").limit(most).collect()]
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan all documents for licence notices. Ordinary paragraphs to learn
     from come from a sample of at most 1000 documents."""
     documents = table(spark, data_dir, "documents")
     drawn = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000)
-    first = F.substring("text", 1, 2000)
-    texts = documents.where("text IS NOT NULL").join(F.broadcast(drawn), "doc_id", "left_semi").orderBy("doc_id").select(first).collect()
-    return scan(documents, fit([p for r in texts for p in r[0].split("\n")]))
+    return scan(documents, fit(ordinary_paragraphs(documents.join(F.broadcast(drawn), "doc_id", "left_semi"))))
