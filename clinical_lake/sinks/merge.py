@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -23,12 +23,9 @@ from clinical_lake.session import table_exists
 BUCKET = "key_bucket"
 
 
-def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int, bucket_by: Column | None = None) -> DataFrame:
-    """Add the bucket column: a hash of the key, or ``bucket_by`` when the
-    table is better split another way (by day for time windows, so a batch
-    only rewrites the recent days it touches)."""
-    value = bucket_by if bucket_by is not None else F.pmod(F.xxhash64(*keys), F.lit(buckets))
-    return df.withColumn(BUCKET, value.cast("string"))
+def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
+    """Add the bucket column: a hash of the key."""
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("string"))
 
 
 def _read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -60,12 +57,10 @@ def merge_keep_best(
     keys: Sequence[str],
     order: Sequence[str],
     buckets: int = 64,
-    bucket_by: Column | None = None,
 ) -> None:
     """Upsert: per key keep the row that is greatest by ``order`` among the
-    stored row and the incoming ones. Replaying a batch changes nothing.
-    ``bucket_by`` must give every row of a key the same value."""
-    rows = with_bucket(updates, keys, buckets, bucket_by)
+    stored row and the incoming ones. Replaying a batch changes nothing."""
+    rows = with_bucket(updates, keys, buckets)
     current = _touched(spark, path, rows)
     merged_in = rows if current is None else current.unionByName(rows)
     take = [c for c in merged_in.columns if c not in keys]

@@ -122,6 +122,9 @@ def keep_first_arrivals(
     return run_batches(feed, write, checkpoint, continuous)
 
 
+VOLUME_COLUMNS = ["facility", "message_type", "window_start", "messages"]
+
+
 def hourly_volume(feed: DataFrame, lateness: str = "14 days") -> DataFrame:
     """Messages per facility, message type and hour of MSH-7 event time.
 
@@ -140,3 +143,10 @@ def hourly_volume(feed: DataFrame, lateness: str = "14 days") -> DataFrame:
         .agg(F.count(F.lit(1)).alias("messages"))
         .select("facility", "message_type", F.col("w.start").alias("window_start"), "messages")
     )
+
+
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Windows of :func:`hourly_volume` that the stream with this checkpoint has
+    not written yet, with their counts so far."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.facility", "key.message_type", F.col("key.window.start").alias("window_start"), F.col("value.count").alias("messages"))

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from clinical_lake.functions.hl7 import event_time
 from clinical_lake.operators import hl7 as O
 from clinical_lake.session import Lake
-from clinical_lake.sinks import merge
 from clinical_lake.sinks.writers import purge
 from clinical_lake.sources.feed import FEED_SCHEMA, decoded, read_feed_stream
 from clinical_lake.streaming import hl7_stream as S
@@ -91,27 +90,19 @@ def test_stream_goes_on_after_a_purge(spark):
 def test_hourly_volume_restart_no_double_count(spark, small_dir):
     folder, first, second = _split_feed(spark, small_dir)
     lake = Lake(tempfile.mkdtemp(prefix="lake-"))
-    path = lake.path("gold", "volume")
-    keys = ["facility", "message_type", "window_start"]
+    path, checkpoint = lake.path("gold", "volume"), lake.checkpoint("volume")
 
     def run():
-        def upsert(batch, batch_id):
-            merge.merge_keep_best(batch.sparkSession, path, batch, keys, ["messages"],
-                                  bucket_by=F.date_format("window_start", "yyyy-MM-dd"))
-
-        writer = (
-            S.hourly_volume(read_feed_stream(spark, f"{folder}/*"))
-            .writeStream.outputMode("update")
-            .foreachBatch(upsert)
-            .option("checkpointLocation", lake.checkpoint("volume"))
-        )
-        S.run(writer)
+        counts = S.hourly_volume(read_feed_stream(spark, f"{folder}/*"))
+        S.run_batches(counts, lambda rows, n: S.save_batch(rows, path, n), checkpoint)
+        return bag(S.stream_table(spark, path, S.VOLUME_COLUMNS).collect())
 
     _land(first, folder, "part1")
-    run()
-    run()
+    final = run()
+    assert final and run() == final
     _land(second, folder, "part2")
-    run()
+    more = run()
+    assert len(more) > len(final) and all(more[row] == 1 for row in final)  # written once, never changed
     fields = O.select_fields(decoded(spark.read.parquet(f"{small_dir}/hl7_feed.parquet")), "raw",
                              {"facility": "MSH-4", "message_type": "MSH-9", "event_time": "MSH-7"})
     want = (
@@ -120,4 +111,4 @@ def test_hourly_volume_restart_no_double_count(spark, small_dir):
         .groupBy("facility", "message_type", F.date_trunc("hour", "ts").alias("window_start"))
         .count()
     )
-    assert bag(merge.read_keyed(spark, path).select(*keys, "messages").collect()) == bag(want.collect())
+    assert more + bag(S.open_windows(spark, checkpoint).collect()) == bag(want.collect())
