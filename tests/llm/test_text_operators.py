@@ -166,3 +166,15 @@ def test_empty_tables(spark):
     assert byte_bpe.digest_documents(none, tokenizer_file("byte_bpe_50k.tiktoken")).count() == 0
     assert licences.scan(none, licences.fit([])).count() == 0
     assert urls.judge_urls(spark.createDataFrame([], "page_id int, url string"), urls.PAGE_RULES).count() == 0
+
+
+def test_ordinary_paragraphs_come_from_whole_texts(spark):
+    long = " ".join(f"w{i}" for i in range(500))
+    rows = [(1, f"one\n\n{long}"), (2, None), (3, ""), (4, "one\nlast words"), (5, long[:-1])]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    found = licences.ordinary_paragraphs(documents)
+    assert sorted(p for p in found if not p.startswith("w")) == ["last words", "one", "one"]
+    stretches = [p for p in found if p.startswith("w")]
+    assert len(stretches) == 2 and all(len(p.split()) == licences.STRETCH and p in long for p in stretches)
+    assert len(licences.ordinary_paragraphs(documents, most=2)) == 2
+    assert licences.ordinary_paragraphs(documents.limit(0)) == []
