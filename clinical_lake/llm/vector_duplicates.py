@@ -6,8 +6,9 @@ neighbour already leads to (robust pruning), and a few far ones. The adjacency
 lists of all shards are joined. A greedy search from each shard's medoid then
 finds every vector's surroundings and goes on through all that lie in range,
 which gives the connected groups. Inside the groups all links are verified and
-counted exactly, and a sample checked against all vectors audits the recall;
-if it falls short, the shards overlap more and the search runs again.
+counted exactly. Before that, linked vectors of a sample, checked against all
+others, audit the recall: while it falls short, the vectors are also dealt to
+shards around newly drawn centres, and the links found there are added.
 """
 
 from __future__ import annotations
@@ -27,7 +28,10 @@ from clinical_lake.llm.vectors import matrix, unit, usable
 
 @dataclass(frozen=True)
 class GraphSettings:
-    """Rows per shard, shards per vector, neighbours kept, beam of the search."""
+    """Rows per centre, shards per vector, neighbours kept, beam of the search.
+    The audit compares ``audited`` vectors at a time until ``linked`` of them
+    have links; ``recall`` is the share of these links that must be found, within
+    ``passes`` draws of centres."""
 
     shard: int = 2000
     overlap: int = 3
@@ -35,8 +39,11 @@ class GraphSettings:
     far: int = 8
     beam: int = 24
     alpha: float = 1.2
-    audited: int = 200
+    audited: int = 1000
+    linked: int = 500
     recall: float = 0.99
+    passes: int = 16
+    draw: int = 0
 
 
 def robust_graph(units: np.ndarray, settings: GraphSettings) -> np.ndarray:
@@ -49,7 +56,7 @@ def robust_graph(units: np.ndarray, settings: GraphSettings) -> np.ndarray:
     similar = units @ units.T
     np.fill_diagonal(similar, -2)
     near = np.argpartition(-similar, width - 1, axis=1)[:, :width]
-    far = np.random.default_rng(n).integers(0, n, (n, settings.far))
+    far = np.random.default_rng((n, settings.draw)).integers(0, n, (n, settings.far))
     pool = np.concatenate([near, far], axis=1)
     row = np.arange(n)
     cosine = similar[row[:, None], pool]
@@ -113,7 +120,7 @@ def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _linked(vectors: DataFrame, total: int, least: float, settings: GraphSettings) -> DataFrame:
     """Edges (``a``, ``b``) that connect all vectors the graph search links."""
     wanted = max(1, -(-total // settings.shard))
-    centres = unit(matrix(vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).toArrow()["vector"])).astype(np.float32)
+    centres = unit(matrix(vectors.orderBy(F.xxhash64("id", F.lit(settings.draw)), "id").limit(wanted).toArrow()["vector"])).astype(np.float32)
     overlap = min(settings.overlap, len(centres))
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,22 +190,34 @@ def _counted(members: DataFrame, least: float, cell: int = 2000) -> DataFrame:
     return tasks.groupBy("task").applyInArrow(compare, "id bigint, links bigint").groupBy("id").agg(F.sum("links").alias("links"))
 
 
-def _recall(vectors: DataFrame, links: DataFrame, least: float, sample: int) -> float:
-    """Share of a sample's true links, over all vectors, that ``links`` counts."""
-    drawn = vectors.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(sample)
-    held = drawn.select("id", "vector", "copies").toArrow()
-    units = unit(matrix(held["vector"]))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        true = np.zeros(len(units), np.int64)
-        for batch in batches:
-            true += (units @ unit(matrix(batch["vector"])).T >= least) @ batch["copies"].to_numpy()
-        yield pa.RecordBatch.from_pydict({"at": np.arange(len(units)), "true": true})
-
-    true = vectors.select("vector", "copies").mapInArrow(count, "at bigint, true bigint").groupBy("at").agg(F.sum("true").alias("true"))
-    wanted = sum(r["true"] for r in true.collect()) - len(units)
-    got = links.join(F.broadcast(drawn.select(F.col("id").alias("member"))), "member").agg(F.sum("links")).first()[0] or 0
-    return got / wanted if wanted else 1.0
+def _recall(grouped: DataFrame, total: int, least: float, settings: GraphSettings) -> float:
+    """Mean share of a vector's links that lie within its own ``root``, over
+    sampled vectors that have links. Vectors are distinct here, so copies don't
+    count, and each sampled vector has the same say. The sample grows until it
+    holds enough linked vectors, or all there are."""
+    parts, shares = max(1, -(-total // settings.audited)), []
+    for part in range(parts):
+        held = grouped.where(F.pmod(F.xxhash64("id", F.lit("audit")), F.lit(parts)) == part).select("id", "vector", "root").toArrow()
+        if not held.num_rows:
+            continue
+        ids, roots, units = held["id"].to_numpy(), held["root"].to_numpy(), unit(matrix(held["vector"]))
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            true, found = np.zeros(len(ids), np.int64), np.zeros(len(ids), np.int64)
+            for batch in batches:
+                at, other = np.nonzero(units @ unit(matrix(batch["vector"])).T >= least)
+                apart = ids[at] != batch["id"].to_numpy()[other]
+                at, other = at[apart], other[apart]
+                true += np.bincount(at, minlength=len(ids))
+                found += np.bincount(at[roots[at] == batch["root"].to_numpy()[other]], minlength=len(ids))
+            some = np.flatnonzero(true)
+            yield pa.RecordBatch.from_pydict({"at": some, "true": true[some], "found": found[some]})
+
+        counts = grouped.select("id", "vector", "root").mapInArrow(count, "at bigint, true bigint, found bigint")
+        shares += [r["share"] for r in counts.groupBy("at").agg((F.sum("found") / F.sum("true")).alias("share")).collect()]
+        if len(shares) >= settings.linked:
+            break
+    return float(np.mean(shares)) if shares else 1.0
 
 
 def vector_duplicates(
@@ -227,18 +246,25 @@ def vector_duplicates(
 
 
 def _searched(vectors: DataFrame, least: float, settings: GraphSettings) -> DataFrame:
-    """``links`` and ``root`` of every vector (``member``), searched with more
-    overlap until the audit is content."""
-    total, found = vectors.count(), None
-    for overlap in (settings.overlap, 2 * settings.overlap, 4 * settings.overlap):
-        edges = _linked(vectors, total, least, replace(settings, overlap=overlap)) if total else vectors.select(F.col("id").alias("a"), F.col("id").alias("b"))
+    """``links`` and ``root`` of every vector (``member``), searched around
+    further centres until the audit is content."""
+    total = vectors.count()
+    if not total:
+        return vectors.select(F.col("id").alias("member"), F.col("copies").alias("links"), F.col("id").alias("root"))
+    roots = None
+    for draw in range(settings.passes):
+        edges = _linked(vectors, total, least, replace(settings, draw=draw))
+        if roots is not None:
+            edges = edges.union(roots.select("id", "root"))
         roots = saved(connected_components(edges)).withColumnRenamed("node", "id")
-        links = _counted(vectors.join(roots, "id"), least)
-        alone = F.coalesce("links", F.col("copies") - 1).alias("links")
-        found = saved(vectors.join(roots, "id", "left").join(links, "id", "left").select(F.col("id").alias("member"), alone, F.coalesce("root", "id").alias("root")))
-        if not total or _recall(vectors, found, least, settings.audited) >= settings.recall:
+        grouped = saved(vectors.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+        recall = _recall(grouped, total, least, settings)
+        if recall >= settings.recall:
             break
-    return found
+    else:
+        raise RuntimeError(f"only {recall:.1%} of the links were found after {settings.passes} passes; {settings.recall:.1%} are wanted")
+    links = _counted(vectors.join(roots, "id"), least)
+    return saved(grouped.join(links, "id", "left").select(F.col("id").alias("member"), F.coalesce("links", F.col("copies") - 1).alias("links"), "root"))
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

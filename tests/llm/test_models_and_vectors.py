@@ -118,3 +118,18 @@ def test_vector_links_equal_brute_force(spark):
     assert {i: got[i] for i in want} == want
     assert all(got[i] == (0, i, True) for i in range(5000, 5007))
     assert vector_duplicates.vector_duplicates(frame.limit(0), 0.9).count() == 0
+
+
+def test_vector_links_are_found_across_many_shards(spark):
+    """Pairs at the edge of the range, and one vector with very many copies."""
+    draw = np.random.default_rng(3)
+    one = draw.normal(size=(1500, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = draw.normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    vectors = np.concatenate([one, 0.905 * one + np.sqrt(1 - 0.905**2) * aside, np.repeat(draw.normal(size=(1, 64)), 3000, axis=0)])
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors.astype(np.float32))], "vec_id bigint, embedding array<float>")
+    found = vector_duplicates.vector_duplicates(frame, 0.9, vector_duplicates.GraphSettings(shard=20)).collect()
+    assert sum(r.component_id == r.vec_id - 1500 for r in found if 1500 <= r.vec_id < 3000) >= 0.98 * 1500
+    assert all(r.n_links == 2999 for r in found if r.vec_id >= 3000)
