@@ -1,9 +1,11 @@
 """Licence notices in documents.
 
-Each paragraph goes to a multinomial logistic regression over sparse word
-n-grams, trained on the wordings of each licence family and, for the class
-``unknown``, on ordinary paragraphs of the corpus. A found family counts only
-when the paragraph also holds most of one of that family's known wordings.
+Stretches that hold most of a known wording are looked up in the words of the
+whole text, so a notice may be wrapped over several lines. Each goes to a
+multinomial logistic regression over sparse word n-grams, trained on the
+wordings of each licence family and, for the class ``unknown``, on ordinary
+paragraphs of the corpus. A found family counts only when the stretch also holds
+most of one of that family's known wordings.
 """
 
 from __future__ import annotations
@@ -68,12 +70,21 @@ NOTICES = {
     ],
 }
 WORDS = re.compile(r"[a-z]+|[0-9]+")
-STRETCH, STEP = 80, 40  # words; longer paragraphs are read in overlapping stretches
+STRETCH = 80  # words of an ordinary paragraph to learn from
+AROUND = 500  # characters of a notice's own lines that are returned before and after it
+
+
+def lowered(text: str) -> str:
+    """In lower case and with one spelling, every character at its old place."""
+    low = text.lower()
+    if len(low) != len(text):
+        low = "".join(c.lower() if c.isascii() else c for c in text)
+    return low.replace("licence", "license")
 
 
 def words_of(text: str) -> list[str]:
     """Lower-case words; every number counts as the same word."""
-    return ["0" if w.isdigit() else w for w in WORDS.findall(text.lower().replace("licence", "license"))]
+    return ["0" if w.isdigit() else w for w in WORDS.findall(lowered(text))]
 
 
 def grams(words: list[str]) -> set[str]:
@@ -82,13 +93,16 @@ def grams(words: list[str]) -> set[str]:
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """``weights`` by n-gram and family; ``known`` holds each wording's n-grams."""
+    """``weights`` by n-gram and family; ``known`` holds each wording's n-grams,
+    ``wordings`` the same with its length, and ``pairs`` the wordings that each
+    two words in a row occur in."""
 
     families: list[str]
     vocabulary: dict[str, int]
     weights: np.ndarray
     known: dict[str, list[set[str]]]
-    pairs: set[tuple[str, str]]
+    wordings: list[tuple[int, set[str]]]
+    pairs: dict[tuple[str, str], list[int]]
 
     def row(self, found: set[str]) -> np.ndarray:
         """Weights of the n-grams at equal length; the last column counts always."""
@@ -108,15 +122,69 @@ class LicenceModel:
         share = max((len(found & k) / len(k) for k in self.known.get(family, [])), default=0.0)
         return family, float(chance.max()), share
 
+    def stretches(self, words: list[str], likeness: float) -> Iterator[tuple[int, int]]:
+        """Start and end of each stretch that holds ``likeness`` of a wording."""
+        places: dict[int, list[int]] = {}
+        for at, pair in enumerate(zip(words, words[1:])):
+            if pair in self.pairs:
+                for wording in self.pairs[pair]:
+                    places.setdefault(wording, []).append(at)
+        for wording, at in places.items():
+            length, known = self.wordings[wording]
+            # With all single words there, pairs and triples still have to make up the rest.
+            least = max(1, int((likeness * len(known) - length) / 2))
+            reach, last, best = length + length // 4 + 2, 0, (0.0, 0, 0)
+            if len(at) < least:
+                continue
+            for first, start in enumerate(at):
+                while last < len(at) and at[last] + 2 <= start + reach:
+                    last += 1
+                if last - first < least:
+                    continue
+                end = at[last - 1] + 2
+                share = len(grams(words[start:end]) & known) / len(known)
+                if share < likeness:
+                    continue
+                for earlier in reversed(at[first : last - 1]):  # without words that add nothing
+                    if len(grams(words[start : earlier + 2]) & known) < share * len(known) - 1e-9:
+                        break
+                    end = earlier + 2
+                if start >= best[2]:
+                    if best[0]:
+                        yield best[1:]
+                    best = (share, start, end)
+                elif share >= best[0]:
+                    best = (share, start, end)
+            if best[0]:
+                yield best[1:]
+
     def notices(self, text: str, least: float, likeness: float) -> Iterator[tuple[int, str, float, float, str]]:
-        for number, paragraph in enumerate(text.split("\n")):
-            words = words_of(paragraph)
-            if self.pairs.isdisjoint(zip(words, words[1:])):
-                continue  # no wording without two of its words in a row
-            parts = [words[at : at + STRETCH] for at in range(0, max(1, len(words) - STEP), STEP)]
-            family, chance, share = max((self.classify(p) for p in parts), key=lambda c: (c[0] != UNKNOWN and c[2] >= likeness, c[1]))
-            if family != UNKNOWN and chance >= least and share >= likeness:
-                yield number, family, chance, share, paragraph
+        words, found = words_of(text), []
+        for start, end in sorted(set(self.stretches(words, likeness))):
+            family, chance, share = self.classify(words[start:end])
+            if family == UNKNOWN or chance < least or share < likeness:
+                continue
+            new = (share, end - start, start, end, family, chance)
+            if not found or start >= found[-1][3]:
+                found.append(new)
+            elif family == found[-1][4]:
+                share, _, start, _, _, chance = max(new, found[-1])
+                start, end = found[-1][2], max(end, found[-1][3])
+                found[-1] = (share, end - start, start, end, family, chance)
+            else:
+                found[-1] = max(new, found[-1])
+        if not found:
+            return
+        places = [m.span() for m in WORDS.finditer(lowered(text))]
+        number, counted, lines = 0, 0, {}
+        for share, _, start, end, family, chance in found:
+            start, end = places[start][0], places[end - 1][1]
+            number, counted = number + text.count("\n", counted, start), start
+            before = text[max(0, start - AROUND) : start].rpartition("\n")[2]
+            after = text[end : end + AROUND].partition("\n")[0]
+            new = (number, family, chance, share, before + text[start:end] + after)
+            lines[number] = max(new, lines.get(number, new), key=lambda n: n[2])
+        yield from lines.values()
 
 
 def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants: int = 30, steps: int = 300) -> LicenceModel:
@@ -127,10 +195,14 @@ def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants:
     wordings = [(f, words_of(text)) for f in families[:-1] for text in notices[f]]
     known = {f: [grams(w) for g, w in wordings if g == f] for f in families[:-1]}
     vocabulary = {g: i for i, g in enumerate(sorted(set().union(*(k for ks in known.values() for k in ks))))}
-    pairs = {pair for _, w in wordings for pair in zip(w, w[1:])}
-    model = LicenceModel(families, vocabulary, np.zeros((len(vocabulary) + 1, len(families)), np.float32), known, pairs)
+    pairs: dict[tuple[str, str], list[int]] = {}
+    for at, (_, words) in enumerate(wordings):
+        for pair in set(zip(words, words[1:])):
+            pairs.setdefault(pair, []).append(at)
+    sizes = [(len(w), grams(w)) for _, w in wordings]
+    model = LicenceModel(families, vocabulary, np.zeros((len(vocabulary) + 1, len(families)), np.float32), known, sizes, pairs)
     paragraphs = [w for text in ordinary if (w := words_of(text)[:STRETCH])]
-    others = [w for w in paragraphs if pairs.isdisjoint(zip(w, w[1:])) or not _like_any(grams(w), known)]
+    others = [w for w in paragraphs if pairs.keys().isdisjoint(zip(w, w[1:])) or not _like_any(grams(w), known)]
     draw, rows, target = np.random.default_rng(0), [], []
     filler = [w for words in others for w in words[:20]] or ["text"]
     for family, words in wordings:
@@ -159,8 +231,9 @@ def _like_any(found: set[str], known: dict[str, list[set[str]]]) -> bool:
 
 def scan(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness: float = 0.6, id_column: str = "doc_id") -> DataFrame:
     """One row per licence notice: the document's id, the number of the
-    paragraph (from 0), its ``family`` and ``probability``, the ``likeness`` to
-    a known wording, and the ``notice``. NULL and empty texts have none;
+    paragraph (line, from 0) it starts in, its ``family`` and ``probability``,
+    the ``likeness`` to a known wording, and the ``notice`` with the rest of its
+    lines, up to ``AROUND`` characters on either side. NULL and empty texts have none;
     repeated rows are each scanned; other columns are ignored."""
     kind = pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("likeness", pa.float64()), ("notice", pa.string())])
     names = [f.name for f in kind]

@@ -158,6 +158,23 @@ def test_licence_notices(spark):
     assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 1, "MIT"), (1, 0, "CC BY-NC")]
 
 
+def test_licence_notices_wrapped_over_lines():
+    text = """/* Made up for the test.
+ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ */
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:
+"""
+    found = list(licences.fit(["the people of the town met under the bridge"] * 20).notices(text, 0.5, 0.6))
+    assert [(n[0], n[1]) for n in found] == [(1, "GPL"), (7, "BSD")]
+    assert found[1][4] == text[text.index("Redistribution") :].strip()
+
+
 def test_empty_tables(spark):
     none = _documents(spark, [])
     assert simhash.near_duplicates(none, 3, 2).count() == 0
