@@ -68,6 +68,14 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
+    "Rights reserved": [
+        "All rights reserved.",
+        "All rights are reserved.",
+        "Alle Rechte vorbehalten.",
+        "Tous droits réservés.",
+        "Todos los derechos reservados.",
+        "No part of this publication may be reproduced, distributed or transmitted in any form or by any means without the prior written permission of the publisher.",
+    ],
 }
 WORDS = re.compile(r"[a-z]+|[0-9]+")
 STRETCH = 80  # words of an ordinary paragraph to learn from

@@ -175,6 +175,13 @@ are met:
     assert found[1][4] == text[text.index("Redistribution") :].strip()
 
 
+def test_reserved_rights_are_a_notice():
+    """Also where such lines are among the ordinary paragraphs."""
+    model = licences.fit(["the people of the town met under the bridge", "all rights of the town", "All rights reserved."] * 20)
+    text = "Some words\nAll rights reserved.\nall the rights were kept\n(c) 2020 A. Name. Alle Rechte vorbehalten."
+    assert [(n[0], n[1]) for n in model.notices(text, 0.5, 0.6)] == [(1, "Rights reserved"), (3, "Rights reserved")]
+
+
 def test_empty_tables(spark):
     none = _documents(spark, [])
     assert simhash.near_duplicates(none, 3, 2).count() == 0
