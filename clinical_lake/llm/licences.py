@@ -184,15 +184,13 @@ class LicenceModel:
         if not found:
             return
         places = [m.span() for m in WORDS.finditer(lowered(text))]
-        number, counted, lines = 0, 0, {}
+        number, counted = 0, 0
         for share, _, start, end, family, chance in found:
             start, end = places[start][0], places[end - 1][1]
             number, counted = number + text.count("\n", counted, start), start
             before = text[max(0, start - AROUND) : start].rpartition("\n")[2]
             after = text[end : end + AROUND].partition("\n")[0]
-            new = (number, family, chance, share, before + text[start:end] + after)
-            lines[number] = max(new, lines.get(number, new), key=lambda n: n[2])
-        yield from lines.values()
+            yield number, family, chance, share, before + text[start:end] + after
 
 
 def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants: int = 30, steps: int = 300) -> LicenceModel:

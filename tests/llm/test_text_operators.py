@@ -182,6 +182,13 @@ def test_reserved_rights_are_a_notice():
     assert [(n[0], n[1]) for n in model.notices(text, 0.5, 0.6)] == [(1, "Rights reserved"), (3, "Rights reserved")]
 
 
+def test_every_notice_of_a_long_line_counts():
+    words = "the people of the town met under the bridge "
+    text = words * 30 + "Released under the MIT License. Licensed under the Apache License, Version 2.0. " + words * 30 + "Licensed under CC BY-NC 4.0. " + words
+    found = licences.fit([words] * 20).notices(text, 0.5, 0.6)
+    assert [(n[0], n[1]) for n in found] == [(0, "MIT"), (0, "Apache"), (0, "CC BY-NC")]
+
+
 def test_empty_tables(spark):
     none = _documents(spark, [])
     assert simhash.near_duplicates(none, 3, 2).count() == 0
