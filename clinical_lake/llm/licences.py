@@ -196,7 +196,8 @@ class LicenceModel:
 def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants: int = 30, steps: int = 300) -> LicenceModel:
     """Train on variants of every notice (words lost, other words around it)
     and on ordinary paragraphs. The share of ``unknown`` among the examples
-    makes its probability cautious."""
+    makes its probability cautious. Every fifth example is kept back to calibrate
+    the probabilities."""
     families = [*sorted(notices), UNKNOWN]
     wordings = [(f, words_of(text)) for f in families[:-1] for text in notices[f]]
     known = {f: [grams(w) for g, w in wordings if g == f] for f in families[:-1]}
@@ -222,15 +223,33 @@ def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants:
         target.append(len(families) - 1)
     x, y = np.array(rows), np.eye(len(families), dtype=np.float32)[target]
     weights, speed = model.weights, np.zeros_like(model.weights)
+    held = np.arange(len(x)) % 5 == 4
+    kept_x, kept_y, x, y = x[held], y[held], x[~held], y[~held]
     for _ in range(steps):
         logits = x @ weights
         chance = np.exp(logits - logits.max(axis=1, keepdims=True))
         chance /= chance.sum(axis=1, keepdims=True)
         speed = 0.9 * speed + x.T @ (y - chance) / len(x) - 1e-5 * weights
         weights += 4 * speed
+    weights /= temperature(kept_x @ weights, kept_y.argmax(axis=1))
     return model
 
 
+def temperature(logits: np.ndarray, target: np.ndarray) -> float:
+    """What to divide ``logits`` by so that their probabilities fit ``target``
+    best. As a finite sample can't show certainty, one more example counts as
+    wrong."""
+    doubt = 1 / (len(target) + 2)
+
+    def loss(heat: float) -> float:
+        z = logits / heat
+        z = z - z.max(axis=1, keepdims=True)
+        right = z[np.arange(len(z)), target]
+        return float((np.log(np.exp(z).sum(axis=1)) - (1 - doubt) * right - doubt * z.mean(axis=1)).mean())
+
+    return min(np.geomspace(0.1, 10, 81).tolist(), key=loss)
+
+
 def _like_any(found: set[str], known: dict[str, list[set[str]]]) -> bool:
     return any(len(found & k) > 0.5 * len(k) for wordings in known.values() for k in wordings)
 

@@ -189,6 +189,14 @@ def test_every_notice_of_a_long_line_counts():
     assert [(n[0], n[1]) for n in found] == [(0, "MIT"), (0, "Apache"), (0, "CC BY-NC")]
 
 
+def test_licence_probabilities_are_calibrated():
+    draw = np.random.default_rng(2)
+    fair = draw.normal(size=(5000, 4)) * 2
+    chance = np.exp(fair) / np.exp(fair).sum(axis=1, keepdims=True)
+    target = np.array([draw.choice(4, p=p) for p in chance])
+    assert abs(licences.temperature(3 * fair, target) - 3) < 0.4
+
+
 def test_empty_tables(spark):
     none = _documents(spark, [])
     assert simhash.near_duplicates(none, 3, 2).count() == 0
