@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -85,6 +85,44 @@ def insert_new_keys(
     new.write.mode("append").partitionBy(BUCKET).parquet(path)
 
 
+def write_keyed(df: DataFrame, path: str, key: Column, buckets: int = 64) -> None:
+    """Overwrite the table at ``path`` with ``df``, dealt into buckets by
+    ``key``, so that :func:`delete_keys` has few files to rewrite."""
+    _rebalanced(df.withColumn(BUCKET, _bucket(key, buckets))).mode("overwrite").partitionBy(BUCKET).parquet(path)
+
+
+def _rebalanced(df: DataFrame) -> DataFrameWriter:
+    """Few files per bucket, but several tasks for one with a very busy key."""
+    return df.hint("rebalance", BUCKET).write
+
+
+def _bucket(key: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("string")
+
+
+def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key: Column, buckets: int = 64) -> int:
+    """Delete the rows whose ``key`` is among ``keys`` (its only column) from a
+    table that :func:`write_keyed` wrote, and return how many there were.
+
+    Only the buckets that ``keys`` fall into are read, and only those that hold
+    such rows are rewritten; Spark replaces their old files. A bucket left
+    without rows keeps an empty file, and with it the table's schema. NULL keys
+    match nothing. Stopped half-way, the deletion is finished by running it
+    again."""
+    stored = _read_stored(spark, path).withColumn("_key", key)
+    wanted = keys.distinct().toDF("_key")
+    within = [r[0] for r in wanted.select(_bucket(F.col("_key"), buckets)).distinct().collect()]  # at most one per bucket
+    found = stored.where(F.col(BUCKET).isin(within)).join(wanted, "_key", "left_semi").groupBy(BUCKET).count().collect()
+    if not found:
+        return 0
+    rest = stored.where(F.col(BUCKET).isin([r[0] for r in found])).join(wanted, "_key", "left_anti").drop("_key").checkpoint()
+    _rebalanced(rest).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    left = {r[0] for r in rest.select(BUCKET).distinct().collect()}
+    for bucket in sorted({r[0] for r in found} - left):
+        spark.createDataFrame([], rest.drop(BUCKET).schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+    return sum(r[1] for r in found)
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a keyed table without its bucket column."""
     return _read_stored(spark, path).drop(BUCKET)
