@@ -35,9 +35,25 @@ def parse_claim_lines(lines: DataFrame, sep: str = "|") -> DataFrame:
 
 def bronze_rows(spark: SparkSession, data_dir: str, lines: DataFrame | None = None) -> DataFrame:
     """Parsed claims lines of the landed members (or of ``lines``, a subset
-    of them); the header layout comes from all landed members."""
+    of them); the header layouts come from all landed members."""
     all_lines = table(spark, data_dir, "claim_lines")
-    return C.parse_lines(lines if lines is not None else all_lines, C.header_names(all_lines))
+    return parse_members(lines if lines is not None else all_lines, C.layouts(all_lines))
+
+
+def parse_members(lines: DataFrame, known: list[list[str]]) -> DataFrame:
+    """Data lines of members that share one layout or use several."""
+    if not known:
+        raise ValueError("no claims member has a header line")
+    return C.parse_lines(lines, known[0]) if len(known) == 1 else C.parse_mixed_lines(lines, known)
+
+
+def claims_releases_load(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Bronze table of claims members that are published in several layouts:
+    every data line, with the columns of all layouts united by name."""
+    lake = lake_for(spark, "claims_releases_load", lake)
+    lines = table(spark, data_dir, "claim_releases")
+    write_table(parse_members(lines, C.layouts(lines)), lake.path("bronze", "csv_releases"), lake.fmt)
+    return read_table(spark, lake.path("bronze", "csv_releases"), lake.fmt)
 
 
 def header_columns(bronze: DataFrame) -> list[str]:
@@ -228,6 +244,7 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("`PAID (USD)`").alias("paid"),
         F.col("`PAYER NAME`").alias("payer_name"),
         F.col("`FROM DT`").alias("from_dt"),
+        F.col("`THRU DT`").alias("thru_dt"),
         F.col("`PROVIDER NPI`").alias("provider_npi"),
         F.col("`DX CODE 1`").alias("dx1"),
         C.SOURCE_FILE_ID,
@@ -238,7 +255,7 @@ def deduped_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         rows,
         ["claim_no", "line_no"],
         ["landed_at", C.SOURCE_FILE_ID, C.SOURCE_LINE_NO],
-        ["member_id", "paid", "payer_name", "from_dt", "provider_npi", "dx1", C.SOURCE_FILE_ID, C.SOURCE_LINE_NO],
+        ["member_id", "paid", "payer_name", "from_dt", "thru_dt", "provider_npi", "dx1", C.SOURCE_FILE_ID, C.SOURCE_LINE_NO],
         earliest=False,
     )
 

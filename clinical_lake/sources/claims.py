@@ -52,6 +52,39 @@ def header_names(lines: DataFrame, sep: str = "|") -> list[str]:
     return headers[0].split(sep)
 
 
+def layouts(lines: DataFrame, sep: str = "|") -> list[list[str]]:
+    """The column names of every layout that the members use, the one of most
+    members first. One row per distinct header reaches the driver."""
+    headers = lines.where(F.col("line_no") == 1).groupBy(_header_text(F.col("line")).alias("header")).count()
+    found = [r.header.split(sep) for r in headers.orderBy(F.desc("count"), "header").collect()]
+    for names in found:
+        if len(set(names)) < len(names):
+            raise ValueError(f"a claims member repeats a column name in its header: {names!r}")
+    return found
+
+
+def parse_mixed_lines(lines: DataFrame, known: Sequence[Sequence[str]], sep: str = "|") -> DataFrame:
+    """:func:`parse_lines` for members of several ``known`` layouts: the columns
+    of all, united by name, NULL where a member's own layout lacks one. Lines
+    of a member without a known header keep only where they came from."""
+    columns = list(dict.fromkeys(name for names in known for name in names))
+    headers = F.array(*[F.lit(sep.join(names)) for names in known])
+    number = F.nullif(F.array_position(headers, _header_text(F.col("line"))), F.lit(0)).cast("int") - 1
+    member = lines.where(F.col("line_no") == 1).select("file_id", number.alias("_layout"))
+    fields = F.split(F.col("line"), re.escape(sep), -1)
+
+    def place(name: str) -> Column:
+        at = F.array(*[F.lit(names.index(name) if name in names else None).cast("int") for names in known])
+        return F.get(at, F.col("_layout"))
+
+    data = lines.where(F.col("line_no") > 1).join(member.dropDuplicates(["file_id"]), "file_id", "left")
+    return data.withColumn("_fields", fields).select(
+        *[blank_to_null(F.get("_fields", place(name))).alias(name) for name in columns],
+        F.col("file_id").alias(SOURCE_FILE_ID),
+        F.col("line_no").alias(SOURCE_LINE_NO),
+    )
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str], sep: str = "|") -> DataFrame:
     """Data lines as one string column per header name.
 
