@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinical_lake.functions.dates import month_of_date8
@@ -267,14 +267,27 @@ def claims_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _reported(payer_name: str, from_dt: str, member_id: str, paid: str) -> list[Column]:
+    """What reports take from a claim line, from the columns of these names."""
+    return [
+        reports.normalized_payer(F.col(payer_name)).alias("payer"),
+        month_of_date8(F.col(from_dt)).alias("month"),
+        F.regexp_replace(F.col(member_id), "^0+", "").alias("patient"),
+        reports.money(F.col(paid)).alias("paid_amount"),
+    ]
+
+
 def _report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return deduped_lines(spark, data_dir).select(
-        "claim_no",
-        reports.normalized_payer(F.col("payer_name")).alias("payer"),
-        month_of_date8(F.col("from_dt")).alias("month"),
-        F.regexp_replace(F.col("member_id"), "^0+", "").alias("patient"),
-        reports.money(F.col("paid")).alias("paid_amount"),
-    )
+    return deduped_lines(spark, data_dir).select("claim_no", *_reported("payer_name", "from_dt", "member_id", "paid"))
+
+
+def summary_lines(bronze: DataFrame) -> DataFrame:
+    """Every bronze claims line, repeated ones too, with its key, its place and
+    what the claims summary takes from it."""
+    return bronze.select(
+        F.col(C.SOURCE_FILE_ID).alias("file_id"), F.col(C.SOURCE_LINE_NO).alias("place"), F.col("`CLAIM NO`").alias("claim_no"),
+        F.col("`LINE NO`").alias("line_no"), *_reported("`PAYER NAME`", "`FROM DT`", "`MEMBER ID`", "`PAID (USD)`"),
+    )
 
 
 def claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
