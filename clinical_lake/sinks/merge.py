@@ -48,6 +48,13 @@ def _overwrite_buckets(df: DataFrame, path: str) -> None:
     """Replace the buckets that ``df`` holds, with one file for each."""
     writer = df.repartition(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(BUCKET).parquet(path)
+    _keep_schema(df, path)
+
+
+def _keep_schema(df: DataFrame, path: str) -> None:
+    """Give a table that has no rows yet a file to read its columns from."""
+    if not table_exists(path):
+        df.sparkSession.createDataFrame([], df.drop(BUCKET).schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}=0")
 
 
 def merge_keep_best(
@@ -83,12 +90,14 @@ def insert_new_keys(
     current = _touched(spark, path, first)
     new = first if current is None else first.join(current.select(*keys), list(keys), "left_anti")
     new.write.mode("append").partitionBy(BUCKET).parquet(path)
+    _keep_schema(new, path)
 
 
 def write_keyed(df: DataFrame, path: str, key: Column, buckets: int = 64) -> None:
     """Overwrite the table at ``path`` with ``df``, dealt into buckets by
     ``key``, so that :func:`delete_keys` has few files to rewrite."""
     _rebalanced(df.withColumn(BUCKET, _bucket(key, buckets))).mode("overwrite").partitionBy(BUCKET).parquet(path)
+    _keep_schema(df, path)
 
 
 def _rebalanced(df: DataFrame) -> DataFrameWriter:
@@ -111,18 +120,39 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key: Column, bu
     again."""
     stored = _read_stored(spark, path).withColumn("_key", key)
     wanted = keys.distinct().toDF("_key")
-    within = [r[0] for r in wanted.select(_bucket(F.col("_key"), buckets)).distinct().collect()]  # at most one per bucket
-    found = stored.where(F.col(BUCKET).isin(within)).join(wanted, "_key", "left_semi").groupBy(BUCKET).count().collect()
-    if not found:
-        return 0
-    rest = stored.where(F.col(BUCKET).isin([r[0] for r in found])).join(wanted, "_key", "left_anti").drop("_key").checkpoint()
-    _rebalanced(rest).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    left = {r[0] for r in rest.select(BUCKET).distinct().collect()}
-    for bucket in sorted({r[0] for r in found} - left):
-        spark.createDataFrame([], rest.drop(BUCKET).schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+    found = stored.where(F.col(BUCKET).isin(_buckets_of(wanted, buckets))).join(wanted, "_key", "left_semi").groupBy(BUCKET).count().collect()
+    if found:
+        touched = [r[0] for r in found]
+        _replace(stored.where(F.col(BUCKET).isin(touched)).join(wanted, "_key", "left_anti").drop("_key"), path, touched)
     return sum(r[1] for r in found)
 
 
+def replace_keys(spark: SparkSession, path: str, keys: DataFrame, rows: DataFrame, key: Column, buckets: int = 64) -> None:
+    """Put ``rows`` in the place of all rows whose ``key`` is among ``keys``; the
+    table is made if there is none yet. Rewrites the buckets of ``keys`` alone."""
+    if not table_exists(path):
+        return write_keyed(rows, path, key, buckets)
+    wanted = keys.distinct().toDF("_key")
+    touched = _buckets_of(wanted, buckets)
+    stored = _read_stored(spark, path).where(F.col(BUCKET).isin(touched)).withColumn("_key", key)
+    rest = stored.join(wanted, "_key", "left_anti").drop("_key")
+    _replace(rest.unionByName(rows.withColumn(BUCKET, _bucket(key, buckets))), path, touched)
+
+
+def _buckets_of(keys: DataFrame, buckets: int) -> list[str]:
+    return [r[0] for r in keys.select(_bucket(F.col("_key"), buckets)).distinct().collect()]  # at most one per bucket
+
+
+def _replace(rows: DataFrame, path: str, touched: list[str]) -> None:
+    """Make ``rows`` all that the ``touched`` buckets hold."""
+    rows = rows.checkpoint()
+    _rebalanced(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    left = {r[0] for r in rows.select(BUCKET).distinct().collect()}
+    for bucket in sorted(set(touched) - left):
+        if table_exists(f"{path}/{BUCKET}={bucket}"):
+            rows.sparkSession.createDataFrame([], rows.drop(BUCKET).schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+
+
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
     """Rows of a keyed table without its bucket column."""
     return _read_stored(spark, path).drop(BUCKET)

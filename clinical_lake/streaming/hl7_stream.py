@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -60,7 +60,11 @@ def save_batch(rows: DataFrame, table: str, batch_id: int, source: str = "feed",
 
 
 def stream_table(spark: SparkSession, table: str, columns: list[str], fmt: str = "parquet") -> DataFrame:
-    """Rows of a table that streams write, without its folder columns."""
+    """Rows of a table that streams write, without its folder columns; no rows
+    while nothing has arrived."""
+    if not table_exists(table):
+        kinds = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "batch_no": "int", "window_start": "timestamp", "messages": "bigint"}
+        return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns))
     return spark.read.format(fmt).load(table).select(*columns)
 
 
@@ -123,30 +127,58 @@ def keep_first_arrivals(
 
 
 VOLUME_COLUMNS = ["facility", "message_type", "window_start", "messages"]
+_COUNTED = "facility string, message_type string, window_start timestamp, messages bigint, latest timestamp, batch int"
 
 
-def hourly_volume(feed: DataFrame, lateness: str = "14 days") -> DataFrame:
-    """Messages per facility, message type and hour of MSH-7 event time.
-
-    Records without a valid event time are left out. ``lateness`` bounds how
-    late (in event time) a record may arrive and still be counted; it must
-    exceed the feed's largest arrival delay.
-    """
-    fields = O.select_fields(
-        decoded(feed), "raw", {"facility": "MSH-4", "message_type": "MSH-9", "event_time": "MSH-7"}
-    )
-    return (
-        fields.withColumn("event_ts", H.event_time(F.col("event_time")))
-        .where(F.col("event_ts").isNotNull())
-        .withWatermark("event_ts", lateness)
-        .groupBy("facility", "message_type", F.window("event_ts", "1 hour").alias("w"))
-        .agg(F.count(F.lit(1)).alias("messages"))
-        .select("facility", "message_type", F.col("w.start").alias("window_start"), "messages")
-    )
-
-
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows of :func:`hourly_volume` that the stream with this checkpoint has
-    not written yet, with their counts so far."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.facility", "key.message_type", F.col("key.window.start").alias("window_start"), F.col("value.count").alias("messages"))
+def count_by_hour(feed: DataFrame, table: str, checkpoint: str, lateness: str = "14 days", fmt: str = "parquet", continuous: bool = False) -> StreamingQuery:
+    """Messages per facility, message type and hour of their own time (MSH-7).
+
+    An hour is written to ``table`` once it is final: when messages arrive that
+    are ``lateness`` younger. A message that comes later still adds a row of its
+    own to its hour, so that no message is lost; readers sum the rows. Time runs
+    by arrival, so a message dated in the future closes no hour early. Records
+    without a valid time are left out.
+
+    The counts of each batch are kept beside the query's checkpoint, one row
+    per hour, type and facility; a replayed batch replaces its own."""
+    counts = f"{checkpoint}-counts"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fields = O.select_fields(decoded(batch), "raw", {"facility": "MSH-4", "message_type": "MSH-9", "event_time": "MSH-7"})
+        rows = fields.withColumn("at", H.event_time(F.col("event_time"))).where("at IS NOT NULL")
+        hours = rows.groupBy("facility", "message_type", F.date_trunc("hour", "at").alias("window_start"))
+        hours.agg(F.count("*").alias("messages"), F.max("timestamp").alias("latest")).write.mode("overwrite").parquet(f"{counts}/batch={batch_id}")
+        known = batch.sparkSession.read.schema(_COUNTED).parquet(counts).where(F.col("batch") <= batch_id)
+        due = _final(known, lateness)
+        earlier = known.where(F.col("batch") < batch_id).agg(F.max("latest")).first()[0]
+        if earlier:
+            due = due.where((F.col("batch") == batch_id) | ~_is_final(F.lit(earlier), lateness))
+        save_batch(_summed(due), table, batch_id, fmt=fmt)
+
+    return run_batches(feed, write, checkpoint, continuous)
+
+
+def _is_final(latest: Column, lateness: str) -> Column:
+    return F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= latest - F.expr(f"INTERVAL {lateness}")
+
+
+def _final(counts: DataFrame, lateness: str, final: bool = True) -> DataFrame:
+    latest = counts.agg(F.max("latest")).first()[0]
+    is_final = _is_final(F.lit(latest).cast("timestamp"), lateness)
+    return counts.where(is_final if final else ~is_final)
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("facility", "message_type", "window_start").agg(F.sum("messages").alias("messages"))
+
+
+def open_windows(spark: SparkSession, checkpoint: str, lateness: str = "14 days") -> DataFrame:
+    """Hours of :func:`count_by_hour` that aren't final yet, with their counts so far."""
+    if not table_exists(f"{checkpoint}-counts"):
+        return stream_table(spark, f"{checkpoint}-counts", VOLUME_COLUMNS)
+    return _summed(_final(spark.read.schema(_COUNTED).parquet(f"{checkpoint}-counts"), lateness, final=False))
+
+
+def hourly_volume(spark: SparkSession, table: str, checkpoint: str, fmt: str = "parquet") -> DataFrame:
+    """All hours counted so far, final or not."""
+    return _summed(stream_table(spark, table, VOLUME_COLUMNS, fmt).unionByName(open_windows(spark, checkpoint)))

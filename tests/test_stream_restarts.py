@@ -93,8 +93,7 @@ def test_hourly_volume_restart_no_double_count(spark, small_dir):
     path, checkpoint = lake.path("gold", "volume"), lake.checkpoint("volume")
 
     def run():
-        counts = S.hourly_volume(read_feed_stream(spark, f"{folder}/*"))
-        S.run_batches(counts, lambda rows, n: S.save_batch(rows, path, n), checkpoint)
+        S.count_by_hour(read_feed_stream(spark, f"{folder}/*"), path, checkpoint)
         return bag(S.stream_table(spark, path, S.VOLUME_COLUMNS).collect())
 
     _land(first, folder, "part1")
@@ -112,3 +111,27 @@ def test_hourly_volume_restart_no_double_count(spark, small_dir):
         .count()
     )
     assert more + bag(S.open_windows(spark, checkpoint).collect()) == bag(want.collect())
+
+
+def test_no_message_is_lost_by_its_time(spark):
+    """Made-up messages: one is dated far ahead, another comes months late."""
+    folder, lake = tempfile.mkdtemp(prefix="feed-"), Lake(tempfile.mkdtemp(prefix="lake-"))
+    path, checkpoint, offsets = lake.path("gold", "volume"), lake.checkpoint("volume"), iter(range(99))
+
+    def run(name, arrived, *dated):
+        rows = [("t", 0, next(offsets), datetime.datetime.fromisoformat(arrived), bytearray(f"MSH|^~\\&|A|NORTH|||{d}||ADT|1".encode())) for d in dated]
+        _land(spark.createDataFrame(rows, FEED_SCHEMA), folder, name)
+        S.count_by_hour(read_feed_stream(spark, f"{folder}/*"), path, checkpoint)
+        found = S.hourly_volume(spark, path, checkpoint).selectExpr("date_format(window_start, 'yyyyMMddHH')", "messages")
+        return dict(map(tuple, found.collect())), S.stream_table(spark, path, S.VOLUME_COLUMNS).count()
+
+    assert run("1", "2025-11-01", "20990101000000", "20251031120000", "20251031125959") == ({"2099010100": 1, "2025103112": 2}, 0)
+    assert run("2", "2025-11-02", "20251031123000", "20251101000000") == ({"2099010100": 1, "2025103112": 3, "2025110100": 1}, 0)
+    assert run("3", "2025-11-15", "20251115000000")[1] == 1
+    assert run("4", "2025-12-24", "20251031120000") == ({"2099010100": 1, "2025103112": 4, "2025110100": 1, "2025111500": 1}, 4)
+
+
+def test_streams_without_any_message(spark):
+    lake = Lake(tempfile.mkdtemp(prefix="lake-"))
+    assert S.stream_table(spark, lake.path("bronze", "none"), ["batch_no", *S.KEPT_COLUMNS]).count() == 0
+    assert S.hourly_volume(spark, lake.path("gold", "none"), lake.checkpoint("none")).count() == 0
