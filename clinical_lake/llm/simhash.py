@@ -173,12 +173,19 @@ def near_duplicates(
 
 def without_near_duplicates(documents: DataFrame, shingle: int, distance: int) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one of
-    the smallest ``doc_id``; rows without a ``doc_id`` stay."""
-    found = near_duplicates(documents, shingle, distance)
-    others = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = documents.join(others, "doc_id", "left_anti").select(documents.columns)
-    unnamed = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("_row", unnamed).dropDuplicates(["doc_id", "_row"]).drop("_row")
+    the smallest ``doc_id``; rows without one come last. A row is known by its
+    ``doc_id`` and text, so different texts that share a ``doc_id`` are judged
+    apart, and of repeated rows one stays."""
+    text = [F.xxhash64("text"), F.xxhash64("text", F.lit("again"))]
+    named = documents.withColumn("_row", F.struct(F.col("doc_id").isNull(), F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("name"), *text))
+    ordered = F.struct(F.col("doc_id").isNull(), "doc_id", "_row").alias("_place")
+    found = saved(near_duplicates(named.select(ordered, "text"), shingle, distance, "_place"))
+    stays = F.col("_place") == F.col("component_id")
+    kept = named.join(found.where(~stays).select("_place._row").distinct(), "_row", "left_anti")
+    repeated = saved(found.where(stays).groupBy("_place._row").count().where("count > 1").select("_row"))
+    if not repeated.isEmpty():
+        kept = kept.join(repeated, "_row", "left_anti").unionByName(kept.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    return kept.select(documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,10 @@
 """Toxicity of documents by their nearest labelled examples.
 
-A document is a TF-IDF vector over the terms that set toxic examples apart:
-words and word beginnings. Its nearest examples by exact cosine vote on it,
-weighted by their similarity. The examples sit in an inverted index whose
+A document is a TF-IDF vector over words and word beginnings. Every term that is
+clearly more common among toxic examples counts, and the more so the less this
+is likely to be chance; so rare wording, as of a language with few examples, has
+its say too, and words without a bearing on toxicity cost no search. A document's nearest examples by exact cosine vote on it, weighted by their
+similarity. The examples sit in an inverted index whose
 postings come in blocks, each with its largest weight per term: the search
 starts with the blocks that could hold the highest cosines, and then reads only
 those that could still beat the examples found.
@@ -34,15 +36,14 @@ def terms_of(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Training:
-    """Bounds of what is learned from: so many labelled documents of each class
-    and so many terms. A term counts if it is more common among toxic examples
-    by a log-likelihood ratio (G) of ``surprise`` (of a million terms without
-    meaning, hardly any reaches 20 by chance) and ``times`` as common there."""
+    """Bounds of what is learned from: so many labelled documents of each class,
+    and so many terms, those of most weight. A term counts if ``seen`` toxic
+    examples hold it and it is over ``times`` as common among them as among others."""
 
     examples: int = 4000
     terms: int = 20_000
-    surprise: float = 20.0
-    times: float = 4.0
+    seen: int = 2
+    times: float = 2.0
 
 
 class NearestExamples:
@@ -50,17 +51,17 @@ class NearestExamples:
 
     BLOCK, FIRST = 64, 8
 
-    def __init__(self, idf: dict[str, float], examples: list[dict[str, int]], labels: list[int], ids: list[int], priors: tuple[float, float], nearest: int = 15):
-        self.idf, self.nearest, self.priors = idf, nearest, priors
-        self.term = {t: i for i, t in enumerate(idf)}
-        self.weight = list(idf.values())
+    def __init__(self, weights: dict[str, float], examples: list[dict[str, int]], labels: list[int], ids: list[int], priors: tuple[float, float], nearest: int = 15):
+        self.nearest, self.priors = nearest, priors
+        self.term = {t: i for i, t in enumerate(weights)}
+        self.weight = list(weights.values())
         self.words: dict[str, list[int]] = {}
         # Votes count an example's class at its true share among all labelled rows.
         share = np.bincount(labels, minlength=2) / max(1, len(labels))
         self.labels, self.ids = np.array(labels, np.int64), np.array(ids, np.int64)
         self.trust = np.array([p / s if s else 1.0 for p, s in zip(priors, share)])[self.labels] if labels else np.zeros(0)
         vectors = [self._unit({self.term[t]: n for t, n in e.items() if t in self.term}) for e in examples]
-        posted: list[list[tuple[int, float]]] = [[] for _ in idf]
+        posted: list[list[tuple[int, float]]] = [[] for _ in weights]
         for at, vector in enumerate(vectors):
             for t, w in vector.items():
                 posted[t].append((at, w))
@@ -164,10 +165,12 @@ def learn(documents: DataFrame, labels: DataFrame, training: Training = Training
     rows_with = F.col("t") + F.col("c")
     expected = rows_with * (toxic / (clean + toxic))
     log_ratio = F.col("t") * F.log(F.col("t") / expected) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (rows_with - expected))).otherwise(0)
-    telling = count.where((F.col("t") * clean >= F.col("c") * toxic * training.times) & (2 * log_ratio >= training.surprise)).orderBy(F.desc("t"), "c", "term").limit(training.terms).collect()
-    idf = {r["term"]: math.log((1 + clean + toxic) / (1 + r["t"] + r["c"])) + 1 for r in telling}
-    known = NearestExamples(idf, [], [], [], (1.0, 0.0))
-    names = list(idf)
+    idf = F.log((1 + clean + toxic) / (1 + rows_with)) + 1
+    more_toxic = count.where((F.col("t") * clean > F.col("c") * toxic * training.times) & (F.col("t") >= training.seen))
+    telling = more_toxic.select("term", (idf * F.sqrt(F.greatest(log_ratio, F.lit(0.0)))).alias("weight")).where("weight > 0")
+    weights = {r["term"]: r["weight"] for r in telling.orderBy(F.desc("weight"), "term").limit(training.terms).collect()}
+    known = NearestExamples(weights, [], [], [], (1.0, 0.0))
+    names = list(weights)
 
     def shorten(found: list[bytes]) -> pa.Array:
         return pa.array([[f"{t} {n}" for t, n in known.counts(x.decode()).items()] for x in found], pa.list_(pa.string()))
@@ -176,7 +179,7 @@ def learn(documents: DataFrame, labels: DataFrame, training: Training = Training
     rows.sort(key=lambda r: (r["doc_id"], r["label"], r["terms"]))
     examples = [{names[int(t)]: int(n) for t, n in map(str.split, r["terms"])} for r in rows]
     share = total.get(1, 0) / max(1, sum(total.values()))
-    return NearestExamples(idf, examples, [r["label"] for r in rows], [r["doc_id"] for r in rows], (1 - share, share))
+    return NearestExamples(weights, examples, [r["label"] for r in rows], [r["doc_id"] for r in rows], (1 - share, share))
 
 
 def toxicity(model: NearestExamples) -> Column:

@@ -45,6 +45,19 @@ def test_held_out_labels_are_told_apart(spark, corpus, job, label):
     assert len(held) > 150 and np.mean([r.predicted == truth[r.doc_id] for r in held]) > 0.97
 
 
+def test_rare_toxic_wording_counts(spark):
+    """Made-up insults of a second language that three examples hold."""
+    draw, rows = random.Random(9), []
+    for i in range(300):
+        words = ["".join(draw.choices(SYLLABLES, k=3)) for _ in range(80)]
+        insult = "plonkum" if i < 4 else "grumpf" if i % 10 == 0 else None
+        rows.append((i, " ".join([*words, *[insult] * 3 * bool(insult)]), int(bool(insult))))
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(frame, frame.where("doc_id <> 3"))
+    found = {r.doc_id: r.predicted for r in toxicity.score_toxicity(frame, model, 0.3).collect()}
+    assert found[3] == 1 and sum(found[i] != y for i, _, y in rows) <= 6
+
+
 def test_nearest_examples_are_exact():
     draw = random.Random(6)
     terms = {f"t{i}": draw.uniform(1, 5) for i in range(40)}

@@ -85,6 +85,13 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(low))
 
 
+def test_different_texts_of_one_id_all_stay(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in "abcd"]
+    rows = [(7, texts[0]), (7, texts[1]), (3, texts[2]), (7, texts[2]), (None, texts[3]), (None, texts[3]), (None, texts[0]), (9, texts[1]), (3, texts[2])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 2).collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(7, texts[0]), (7, texts[1]), (3, texts[2]), (None, texts[3])]))
+
+
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])
 def test_every_plan_finds_all_near_fingerprints(spark, distance):
     draw = random.Random(distance)
