@@ -32,6 +32,7 @@ MATCHES = regex.compile(SPLIT.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
 WORD_STARTS = re.compile(r"(?= \S)")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")
 KEPT_WORDS = 1_000_000
+KEPT_LENGTH = 64  # longer ones, such as whole texts of scripts without spaces, are forgotten at once
 
 
 class BytePairCoder:
@@ -147,14 +148,21 @@ class BytePairCoder:
             return b"".join([self._kept(self.words, p[1:], " ") if WORD_STARTS.match(p) else self._kept(self.others, p, "") for p in parts])
         first, *words = text.split(" ")
         known = self.words
-        for word in {w for w in words if w not in known}:
-            self._kept(known, word, " ")
-        return self._kept(self.others, first, "") + b"".join(map(known.__getitem__, words))
+        new = {w for w in words if w not in known}
+        for word in new:
+            known[word] = self._encoded(" " + word)
+        ids = self._kept(self.others, first, "") + b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > KEPT_LENGTH:
+                del known[word]
+        return ids
 
     def _kept(self, known: dict[str, bytes], text: str, before: str) -> bytes:
         ids = known.get(text)
         if ids is None:
-            ids = known[text] = self._encoded(before + text)
+            ids = self._encoded(before + text)
+            if len(text) <= KEPT_LENGTH:
+                known[text] = ids
         return ids
 
     def decode(self, ids: bytes) -> bytes:

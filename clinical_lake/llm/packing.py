@@ -27,6 +27,7 @@ from tokenizers import Tokenizer
 from clinical_lake.llm.runtime import saved, table, text_column, tokenizer_file
 
 KEPT_WORDS = 1_000_000
+KEPT_LENGTH = 64  # bytes; longer words, such as whole texts of scripts without spaces, are forgotten at once
 # Words of Latin letters, maybe with punctuation, as most texts hold them: the
 # tokenizer's normalizer only lower-cases these, and splits off the punctuation.
 LATIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:;=>?@\[-`{-~]*)")
@@ -49,9 +50,14 @@ class WordTokens:
         words, kept = text.split(), self.kept
         if len(kept) > KEPT_WORDS:
             kept.clear()
-        for word in {w for w in words if w not in kept}:
+        new = {w for w in words if w not in kept}
+        for word in new:
             kept[word] = self._word(word.decode())
-        return b"".join(map(kept.__getitem__, words))
+        ids = b"".join(map(kept.__getitem__, words))
+        for word in new:
+            if len(word) > KEPT_LENGTH:
+                del kept[word]
+        return ids
 
     def _word(self, word: str) -> bytes:
         plain = LATIN.fullmatch(word)

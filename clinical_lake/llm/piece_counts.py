@@ -26,6 +26,7 @@ SPACE = "▁"  # how the model writes a space
 RUNS = re.compile(" +[^ ]*")
 PLAIN = re.compile("^ |  | $")
 KEPT_PRE_TOKENS = 1_000_000
+KEPT_LENGTH = 64  # longer ones, such as whole texts of scripts without spaces, are forgotten at once
 
 
 class PieceCounter:
@@ -55,7 +56,11 @@ class PieceCounter:
         if new := [word for word in frequency if word not in self.counts]:
             self.counts.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
             self.counts[""] = 1  # a single space at the end of a text
-        return sum(map(mul, map(self.counts.__getitem__, frequency), frequency.values()))
+        total = sum(map(mul, map(self.counts.__getitem__, frequency), frequency.values()))
+        for word in new:
+            if len(word) > KEPT_LENGTH:
+                del self.counts[word]
+        return total
 
 
 @cache

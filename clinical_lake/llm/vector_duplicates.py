@@ -25,6 +25,8 @@ from clinical_lake.llm.components import connected_components
 from clinical_lake.llm.runtime import saved, table
 from clinical_lake.llm.vectors import matrix, unit, usable
 
+ROUNDING = 1e-5  # how far a cosine in single precision may be off
+
 
 @dataclass(frozen=True)
 class GraphSettings:
@@ -117,6 +119,13 @@ def _groups(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         low = new
 
 
+def _confirmed(units: np.ndarray, a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs that are in range in double precision too."""
+    parts = [slice(at, at + 50_000) for at in range(0, len(a), 50_000)]
+    true = np.concatenate([np.einsum("ij,ij->i", units[a[p]], units[b[p]]) >= least for p in parts] or [np.zeros(0, bool)])
+    return a[true], b[true]
+
+
 def _linked(vectors: DataFrame, total: int, least: float, settings: GraphSettings) -> DataFrame:
     """Edges (``a``, ``b``) that connect all vectors the graph search links."""
     wanted = max(1, -(-total // settings.shard))
@@ -129,7 +138,7 @@ def _linked(vectors: DataFrame, total: int, least: float, settings: GraphSetting
             rows = np.repeat(np.arange(batch.num_rows), overlap)
             yield pa.RecordBatch.from_pydict({"shard": near.ravel().astype(np.int32), "id": batch["id"].take(pa.array(rows)), "vector": batch["vector"].take(pa.array(rows))})
 
-    placed = saved(vectors.select("id", "vector").mapInArrow(shards, "shard int, id bigint, vector array<float>"))
+    placed = saved(vectors.select("id", "vector").mapInArrow(shards, f"shard int, id bigint, vector {vectors.schema['vector'].dataType.simpleString()}"))
 
     def build(rows: pa.Table) -> pa.Table:
         ids = rows["id"].to_numpy()
@@ -152,7 +161,8 @@ def _linked(vectors: DataFrame, total: int, least: float, settings: GraphSetting
         graph = np.full((len(ids), int(place.max(initial=0)) + 1), -1)
         graph[owner, place] = at
         medoid = int((units @ units.mean(axis=0)).argmax())
-        low = _groups(len(ids), *search_in_range(units, graph, medoid, least, settings.beam))
+        found = search_in_range(units, graph, medoid, least - ROUNDING, settings.beam)
+        low = _groups(len(ids), *_confirmed(unit(matrix(rows["vector"])), *found, least))
         return pa.table({"a": ids[low != np.arange(len(ids))], "b": ids[low[low != np.arange(len(ids))]]})
 
     return placed.join(union, "id").groupBy("shard").applyInArrow(search, "a bigint, b bigint")

@@ -146,3 +146,10 @@ def test_vector_links_are_found_across_many_shards(spark):
     found = vector_duplicates.vector_duplicates(frame, 0.9, vector_duplicates.GraphSettings(shard=20)).collect()
     assert sum(r.component_id == r.vec_id - 1500 for r in found if 1500 <= r.vec_id < 3000) >= 0.98 * 1500
     assert all(r.n_links == 2999 for r in found if r.vec_id >= 3000)
+
+
+def test_pairs_just_below_the_limit_are_not_linked(spark):
+    """Made-up vectors with cosines of 0.9 plus and minus a hundred-millionth."""
+    rows = [(10 * i + j, [0.0] * (2 * i) + v + [0.0] * (8 - 2 * i)) for i, c in enumerate([0.9 - 1e-8, 0.9 + 1e-8]) for j, v in enumerate([[1.0, 0.0], [c, (1 - c * c) ** 0.5]])]
+    found = vector_duplicates.vector_duplicates(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 0.9).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {0: (0, 0), 1: (0, 1), 10: (1, 10), 11: (1, 10)}

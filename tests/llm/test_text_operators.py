@@ -129,6 +129,15 @@ def test_byte_pairs_equal_the_library_and_come_back(spark):
     assert sorted(map(tuple, byte_bpe.digest_documents(_documents(spark, texts), path).collect())) == want
 
 
+def test_long_words_leave_no_memory():
+    """Texts without spaces are one word each."""
+    texts = [f"{i}日本語の文" * 40 for i in range(30)] + ["a b c", " x y"]
+    pieces, words, pairs = piece_counts.counter(tokenizer_file("piece_bpe_32k.model")), packing.word_tokens(tokenizer_file("word_bpe_49k.json")), byte_bpe.coder(tokenizer_file("byte_bpe_50k.tiktoken"))
+    for text in texts:
+        pieces.count(text), words.encode(text.encode()), pairs.encode(text)
+    assert all(len(w) <= 64 for kept in (pieces.counts, words.kept, pairs.words, pairs.others) for w in kept)
+
+
 def test_packing_keeps_every_token_once(spark):
     texts, path = _texts() + ["word " * 5000], os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     rows = packing.pack(packing.tokenized_pieces(_documents(spark, texts), path, 64, 0), packing.Capacity(64)).collect()
