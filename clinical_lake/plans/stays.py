@@ -20,11 +20,17 @@ ADMISSION, DISCHARGE = "ADT^A01", "ADT^A03"
 
 
 def patient_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct messages that name a patient and a valid time (``at``)."""
+    """Distinct messages of the feed that name a patient and a valid time."""
+    return distinct_patient_messages(feed(spark, data_dir))
+
+
+def distinct_patient_messages(records: DataFrame) -> DataFrame:
+    """Of decoded feed ``records``, the first to arrive of each message, if it
+    names a patient and a valid time (``at``); ``timestamp`` is its arrival."""
     wanted = {"facility": "MSH-4", "control_id": "MSH-10", "message_type": "MSH-9", "event_time": "MSH-7"}
-    rows = O.select_fields(feed(spark, data_dir), "raw", wanted)
+    rows = O.select_fields(records, "raw", wanted)
     rows = O.clean(O.standardize(rows.where(F.col("raw").isNotNull() & O.has_message_key())))
-    take = ["message_type", "event_time", "patient_id", "payer_name"]
+    take = ["message_type", "event_time", "patient_id", "payer_name", "timestamp"]
     first = pick_per_key(rows, ["facility", "control_id"], ["timestamp", "partition", "offset"], take, count_as=None)
     timed = first.withColumn("at", H.event_time(F.col("event_time")))
     return timed.where(F.col("at").isNotNull() & F.col("patient_id").isNotNull() & (F.col("patient_id") != ""))

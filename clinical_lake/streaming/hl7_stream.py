@@ -63,7 +63,8 @@ def stream_table(spark: SparkSession, table: str, columns: list[str], fmt: str =
     """Rows of a table that streams write, without its folder columns; no rows
     while nothing has arrived."""
     if not table_exists(table):
-        kinds = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "batch_no": "int", "window_start": "timestamp", "messages": "bigint"}
+        kinds = {"partition": "int", "offset": "bigint", "batch_no": "int", "messages": "bigint"}
+        kinds |= dict.fromkeys(["timestamp", "window_start", "admitted", "due"], "timestamp")
         return spark.createDataFrame([], ", ".join(f"{c} {kinds.get(c, 'string')}" for c in columns))
     return spark.read.format(fmt).load(table).select(*columns)
 
