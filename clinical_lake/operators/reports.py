@@ -151,3 +151,21 @@ def segment_census(messages: DataFrame) -> DataFrame:
     return per_record.groupBy("message_type", F.col("_s.segment").alias("segment")).agg(
         F.count(F.lit(1)).alias("messages"), F.sum("_s.n").cast("bigint").alias("occurrences")
     )
+
+
+def sequence_gaps(numbers: DataFrame, stretch: int = 1_000_000) -> DataFrame:
+    """Runs of numbers that a facility's sequence skips between its smallest and
+    greatest: ``first_missing``, ``last_missing`` and how many are ``missing``.
+
+    ``numbers`` has ``facility`` and ``number``; repeated rows change nothing.
+    Gaps are looked for within stretches of the sequence and then between them,
+    so that a facility with very many messages is worked on by several tasks."""
+    known = numbers.select("facility", "number", F.floor(F.col("number") / stretch).alias("stretch")).distinct()
+    within = Window.partitionBy("facility", "stretch").orderBy("number")
+    inner = known.select("facility", F.lag("number").over(within).alias("before"), F.col("number").alias("after"))
+    ends = known.groupBy("facility", "stretch").agg(F.min("number").alias("after"), F.max("number").alias("last"))
+    between = ends.select("facility", F.lag("last").over(Window.partitionBy("facility").orderBy("stretch")).alias("before"), "after")
+    gaps = inner.unionByName(between).where(F.col("after") - F.col("before") > 1)
+    return gaps.select(
+        "facility", (F.col("before") + 1).alias("first_missing"), (F.col("after") - 1).alias("last_missing"), (F.col("after") - F.col("before") - 1).alias("missing")
+    )

@@ -422,3 +422,11 @@ def segment_coverage_by_facility(spark: SparkSession, data_dir: str) -> DataFram
             for seg in ("PID", "PV1", "DG1", "IN1")
         ],
     )
+
+
+def hl7_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages that never arrived: the gaps in each facility's own message
+    numbers. Control IDs that are no number of up to 18 digits are left out."""
+    rows = O.select_fields(decoded(table(spark, data_dir, "hl7_batches")), "raw", {"facility": "MSH-4", "control_id": "MSH-10"})
+    numbered = rows.where((F.col("facility") != H.NOT_AVAILABLE) & (F.col("facility") != "") & F.col("control_id").rlike("^[0-9]{1,18}$"))
+    return reports.sequence_gaps(numbered.select("facility", F.col("control_id").try_cast("long").alias("number")))
