@@ -14,13 +14,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinical_lake.functions import hl7 as H
 from clinical_lake.functions.dates import month_of_date8
 from clinical_lake.functions.text import first_component
 from clinical_lake.functions.tokens import TokenKey, tokenize_matches
-from clinical_lake.operators import privacy, reports
+from clinical_lake.operators import hl7 as O
+from clinical_lake.operators import privacy, reports, schema
 from clinical_lake.plans import claims as claims_plan
-from clinical_lake.plans.audit import hl7_unified_rows
-from clinical_lake.plans.common import lake_for, token_key
+from clinical_lake.plans.common import lake_for, table, token_key
+from clinical_lake.plans.hl7 import feed
 from clinical_lake.session import Lake
 from clinical_lake.sinks.writers import write_table
 
@@ -38,11 +40,14 @@ def _blank_to_null(c: Column) -> Column:
 
 def hl7_gold_rows(spark: SparkSession, data_dir: str, key: TokenKey) -> DataFrame:
     """Secure HL7 rows with the natural keys the dimensions need."""
-    secure = privacy.secure(hl7_unified_rows(spark, data_dir), privacy.HL7_POLICY, key)
+    rows = O.clean(O.standardize(O.select_fields(feed(spark, data_dir), "raw", {"sent": "MSH-7"})))
+    mappings = schema.mappings_for(table(spark, data_dir, "unify_mappings"), "hl7")
+    unified = schema.unify(rows.select(*O.STANDARD_COLUMNS, H.event_time(F.col("sent")).alias("sent")), mappings)
+    secure = privacy.secure(unified, privacy.HL7_POLICY, key)
     return secure.select(
         _blank_to_null(F.col("patient_id")).alias("patient_token"),
         "gender",
-        "message_time",
+        "sent",
         _blank_to_null(F.col("provider_id")).alias("provider"),
         _blank_to_null(reports.normalized_payer(F.col("payer_name"))).alias("payer"),
         _blank_to_null(F.col("diagnosis_code")).alias("diagnosis"),
@@ -80,12 +85,12 @@ def gold_star_schema(
     hl7 = hl7_gold_rows(spark, data_dir, k).checkpoint(eager=True)
     fact_rows = claim_gold_rows(spark, data_dir, k).checkpoint(eager=True)
 
-    # Patients of either source; gender from the latest message, if there is one.
-    seen = hl7.select("patient_token", "gender", "message_time", F.lit(1).alias("seen")).unionByName(
+    # Patients of either source; gender from the message sent last, if there is one.
+    seen = hl7.select("patient_token", "gender", "sent", F.lit(1).alias("seen")).unionByName(
         fact_rows.select("patient_token", F.lit(0).alias("seen")), allowMissingColumns=True
     )
     patients = seen.where(F.col("patient_token").isNotNull()).groupBy("patient_token").agg(
-        F.max_by("gender", F.struct("message_time", "gender")).alias("gender"),
+        F.max_by("gender", F.struct("sent", "gender")).alias("gender"),
         F.sum("seen").alias("messages"),
     )
     dim_patient = patients.select(surrogate(F.col("patient_token")).alias("patient_key"), "patient_token", "gender", "messages")

@@ -206,3 +206,19 @@ def test_gold_star_schema_integrity(spark, small_dir):
     raw_ids = {r.member_id for r in claims.claims_line_dedup(spark, small_dir).collect() if r.member_id}
     stored = " ".join(str(v) for r in fact.collect() for v in r)
     assert not any(i in stored for i in raw_ids)
+
+
+def test_gender_comes_from_the_message_sent_last(spark, tmp_path, small_dir):
+    """Made-up messages: an insurance date lies after both message times."""
+    for name in ("claim_files", "claim_lines", "unify_mappings"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    texts = [
+        "MSH|^~\\&|A|NORTH|||20251101000000||ADT|1\rPID|1||9999999991|||||M\rIN1|1|P|1|ACME||||||||20991231",
+        "MSH|^~\\&|A|NORTH|||20251102000000||ADT|2\rPID|1||9999999991|||||F",
+    ]
+    rows = [("t", 0, i, None, bytearray(text.encode())) for i, text in enumerate(texts)]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, value binary").write.parquet(f"{tmp_path}/hl7_feed.parquet")
+    lake = _lake("gold")
+    gold.gold_star_schema(spark, str(tmp_path), lake)
+    found = spark.read.parquet(lake.path("gold", "dim_patient")).where("messages = 2").collect()
+    assert [r.gender for r in found] == ["F"]
