@@ -20,6 +20,7 @@ from clinical_lake.functions.tokens import TokenKey, tokenize_matches
 from clinical_lake.operators import hl7 as O
 from clinical_lake.operators import privacy, profile, quality, reports, schema
 from clinical_lake.operators.dedup import pick_per_key
+from clinical_lake.operators.pairs import occurring_together
 from clinical_lake.plans.common import AS_OF, lake_for, table, token_key
 from clinical_lake.session import Lake
 from clinical_lake.sinks.writers import read_table, write_table
@@ -348,6 +349,17 @@ def top_diagnoses_by_facility(spark: SparkSession, data_dir: str, k: int = 10) -
     return reports.top_per_group(counts, "facility", "diagnosis", "messages", k)
 
 
+def diagnosis_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses that occur in the same patients, from every DG1 segment of any
+    of their messages, and how much more often than by chance."""
+    codes = F.transform(
+        H.named_segments(H.message_lines(F.col("raw")), ["DG1"]), lambda segment: first_component(H.field(segment, 3))
+    )
+    rows = O.clean(O.standardize(feed(spark, data_dir).withColumn("codes", codes)))
+    pairs = occurring_together(rows.select("patient_id", F.explode("codes").alias("diagnosis")), "patient_id", "diagnosis")
+    return pairs.toDF("diagnosis_a", "diagnosis_b", "patients", "patients_a", "patients_b", "lift")
+
+
 def patient_demographics(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Distinct patients by gender and age band, from each patient's latest
     message."""

@@ -1,5 +1,5 @@
-"""What a patient's HL7 messages tell over time: hospital stays, readmissions
-and insurance coverage.
+"""What a patient's HL7 messages tell over time: hospital stays, readmissions,
+how full each hospital was, and insurance coverage.
 
 Each job takes ``(spark, data_dir)`` and works on distinct messages: of the
 records that share a sending facility and control ID, the first to arrive.
@@ -73,6 +73,57 @@ def readmissions_30_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("rate", F.col("readmitted") / F.col("discharges"))
 
 
+def census(stays: DataFrame) -> DataFrame:
+    """Per facility and day on which one of its ``stays`` begins or ends:
+    admissions, discharges, patients who stayed overnight and the most in house
+    at one moment.
+
+    A patient is in house from ``admitted`` until just before ``discharged``,
+    for ever where that is NULL, and counts once however many stays are open.
+    Stays without an admission time are left out. Counts are summed per second,
+    then per day, so that no task holds more of a busy hospital than one day's
+    seconds or its list of days.
+    """
+    # Each stay adds the time that the patient's earlier ones leave uncovered.
+    start, never = F.unix_seconds("admitted"), F.lit(2**62)
+    end = F.coalesce(F.unix_seconds("discharged"), never)
+    before = Window.partitionBy("facility", "patient_id").orderBy("admitted").rowsBetween(Window.unboundedPreceding, -1)
+    stays = stays.where("admitted IS NOT NULL").withColumn("_end", end)
+    stays = stays.withColumn("_from", F.greatest(start, F.max("_end").over(before)))
+    adds = F.col("_from") < F.col("_end")
+
+    def moment(at: Column, admitted: int, discharged: int, change: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(admitted).alias("came"), F.lit(discharged).alias("went"), F.lit(change).alias("change"))
+
+    moments = F.array(
+        moment(start, 1, 0, 0),
+        moment(F.unix_seconds("discharged"), 0, 1, 0),
+        moment(F.when(adds, F.col("_from")), 0, 0, 1),
+        moment(F.when(adds & (F.col("_end") < never), F.col("_end")), 0, 0, -1),
+    )
+    seconds = stays.select("facility", F.inline(moments)).where("at IS NOT NULL").groupBy("facility", "at")
+    seconds = seconds.agg(*[F.sum(c).alias(c) for c in ("came", "went", "change")]).withColumn("_day", F.floor(F.col("at") / 86400))
+    in_day = F.sum("change").over(Window.partitionBy("facility", "_day").orderBy("at"))
+    # Whoever was there the day before is in house until the first change; at midnight it comes too early to count.
+    days = seconds.withColumn("_more", in_day).groupBy("facility", "_day").agg(
+        F.sum("came").alias("admissions"),
+        F.sum("went").alias("discharges"),
+        F.sum("change").alias("change"),
+        F.max("_more").alias("_most"),
+        (F.min("at") > F.col("_day") * 86400).alias("_quiet_midnight"),
+    )
+    overnight = F.sum("change").over(Window.partitionBy("facility").orderBy("_day"))
+    most = F.when(F.col("_quiet_midnight"), F.greatest("_most", F.lit(0))).otherwise(F.col("_most"))
+    day = F.date_format(F.timestamp_seconds(F.col("_day") * 86400), "yyyy-MM-dd")
+    days = days.withColumn("overnight", overnight).withColumn("peak", F.col("overnight") - F.col("change") + most)
+    return days.select("facility", day.alias("day"), "admissions", "discharges", "overnight", "peak")
+
+
+def hospital_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many patients came, went and stayed at each facility, day by day."""
+    return census(hospital_stays(spark, data_dir))
+
+
 def patient_coverage_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payer covered each patient from when until when: one row per run
     of messages with the same payer."""

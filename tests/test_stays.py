@@ -53,3 +53,50 @@ def test_findings_are_replaced_by_their_type(spark):
     text = "Mail a.b@c.org or +1 (555) 010-9999, no 900-00-0001 at 10.0.0.1.\nEnd"
     rows = spark.createDataFrame([(text,)], "note string").select(mask_by_type(F.col("note")))
     assert rows.first()[0] == "Mail [EMAIL_ADDRESS] or [PHONE_NUMBER], no [US_SOCIAL_SECURITY_NUMBER] at [IP_ADDRESS].\nEnd"
+
+
+def _census(rows):
+    """The census by looking at every second at which something happens."""
+    found = {}
+    day = datetime.timedelta(days=1)
+    for facility in {r[0] for r in rows}:
+        here = [(p, a, d or datetime.datetime.max) for f, p, a, d in rows if f == facility]
+        times = {t for _, a, d in here for t in (a, d) if t != datetime.datetime.max}
+
+        def inside(at):
+            return len({p for p, a, d in here if a <= at < d})
+
+        for start in {datetime.datetime(t.year, t.month, t.day) for t in times}:
+            of_day = [t for t in times if start <= t < start + day]
+            came, went = (sum(start <= r[n] < start + day for r in here if r[n] != datetime.datetime.max) for n in (1, 2))
+            peak = max(map(inside, [start, *of_day]))
+            found[facility, f"{start:%Y-%m-%d}"] = (came, went, inside(start + day - datetime.timedelta(seconds=1)), peak)
+    return found
+
+
+def _found(counted):
+    return {(r.facility, r.day): (r.admissions, r.discharges, r.overnight, r.peak) for r in counted.collect()}
+
+
+def test_census_counts_patients_once_and_leavers_first(spark):
+    def at(day, hour):
+        return datetime.datetime(2025, 11, day, hour)
+
+    rows = [
+        ("N", "a", at(1, 8), at(3, 0)),  # leaves at midnight
+        ("N", "b", at(3, 0), at(3, 9)),  # comes at that moment
+        ("N", "c", at(3, 9), at(3, 9)),  # leaves at once
+        ("N", "d", at(1, 9), None),
+        ("N", "d", at(2, 9), at(4, 9)),  # within the open stay
+        ("S", "a", at(1, 8), at(2, 8)),
+        ("S", "a", at(1, 9), at(5, 8)),  # overlaps the stay before
+        ("S", "a", at(5, 8), at(6, 8)),
+        ("S", "e", at(5, 8), at(5, 20)),
+    ]
+    counted = stays.census(spark.createDataFrame(rows, "facility string, patient_id string, admitted timestamp, discharged timestamp"))
+    assert _found(counted) == _census(rows)
+
+
+def test_census_of_the_feed(spark, small_dir):
+    rows = [(r.facility, r.patient_id, r.admitted, r.discharged) for r in stays.hospital_stays(spark, small_dir).collect()]
+    assert rows and _found(stays.hospital_census(spark, small_dir)) == _census(rows)
