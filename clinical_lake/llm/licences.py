@@ -4,8 +4,9 @@ Stretches that hold most of a known wording are looked up in the words of the
 whole text, so a notice may be wrapped over several lines. Each goes to a
 multinomial logistic regression over sparse word n-grams, trained on the
 wordings of each licence family and, for the class ``unknown``, on ordinary
-paragraphs of the corpus. A found family counts only when the stretch also holds
-most of one of that family's known wordings.
+paragraphs of the corpus, on denials and on licences of other names. A found
+family counts only when the stretch also holds most of one of that family's
+known wordings, and no other family's wording fits it better.
 """
 
 from __future__ import annotations
@@ -22,8 +23,14 @@ from pyspark.sql import functions as F
 from clinical_lake.llm.runtime import table, text_column
 
 UNKNOWN = "unknown"
-# Usual short notices of public licences, by family.
+# Usual short notices of public licences, by family: the licence's SPDX identifier without its version.
 NOTICES = {
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation.",
+        "Licensed under the AGPL, version 3 or later.",
+        "Licensed under the GNU Affero GPL.",
+    ],
     "Apache": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License.",
@@ -34,22 +41,15 @@ NOTICES = {
         "Released under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
     ],
-    "CC BY": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
-    ],
-    "CC BY-NC": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
-    "CC BY-SA": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
     "CC0": [
         "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
         "Dedicated to the public domain under CC0 1.0.",
     ],
+    "EPL": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0.",
+        "Licensed under the Eclipse Public License, version 2.0.",
+        "Released under the EPL 2.0.",
+    ],
     "GPL": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation.",
@@ -58,6 +58,7 @@ NOTICES = {
     "LGPL": [
         "This work is licensed under the GNU Lesser General Public License, version 3.",
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Licensed under the LGPL, version 2.1 or later.",
     ],
     "MIT": [
         "Released under the MIT License.",
@@ -77,7 +78,24 @@ NOTICES = {
         "No part of this publication may be reproduced, distributed or transmitted in any form or by any means without the prior written permission of the publisher.",
     ],
 }
+# What each letter pair of a Creative Commons licence stands for.
+CONDITIONS = {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+for _letters in ("", "-NC", "-SA", "-ND", "-NC-SA", "-NC-ND"):
+    _spelled = "-".join(["Attribution", *[CONDITIONS[c] for c in _letters.split("-")[1:]]])
+    NOTICES[f"CC-BY{_letters}"] = [
+        f"Licensed under CC BY{_letters} 4.0.",
+        f"This work is licensed under a Creative Commons {_spelled} 4.0 International License.",
+    ]
+RESERVED = "Rights reserved"
+for _family in NOTICES.keys() - {RESERVED}:
+    NOTICES[_family].append(f"SPDX-License-Identifier: {_family}")
+# Words that tell one licence from another; with others in their place, a notice names a licence that is not known.
+NAMES = set("affero agpl apache bsd cc cc0 commons creative eclipse epl general gnu gpl lesser lgpl mit mozilla mpl".split())
+GRANTS = {"available", "dedicated", "governed", "granted", "licensed", "released", "subject"}
+DENIALS = ["not", "never", "no longer", "neither", "isn t"]
+BEFORE = 4  # words of the same sentence before a notice that may deny it
 WORDS = re.compile(r"[a-z]+|[0-9]+")
+ENDS = re.compile(r"[.!?:;]|\n\s*\n")
 STRETCH = 80  # words of an ordinary paragraph to learn from
 AROUND = 500  # characters of a notice's own lines that are returned before and after it
 
@@ -127,8 +145,9 @@ class LicenceModel:
         chance = np.exp(logits - logits.max())
         chance /= chance.sum()
         family = self.families[int(chance.argmax())]
-        share = max((len(found & k) / len(k) for k in self.known.get(family, [])), default=0.0)
-        return family, float(chance.max()), share
+        shares = {f: max(len(found & k) / len(k) for k in known) for f, known in self.known.items()}
+        share = shares.get(family, 0.0)
+        return (family if share == max(shares.values()) else UNKNOWN), float(chance.max()), share
 
     def stretches(self, words: list[str], likeness: float) -> Iterator[tuple[int, int]]:
         """Start and end of each stretch that holds ``likeness`` of a wording."""
@@ -168,8 +187,15 @@ class LicenceModel:
 
     def notices(self, text: str, least: float, likeness: float) -> Iterator[tuple[int, str, float, float, str]]:
         words, found = words_of(text), []
-        for start, end in sorted(set(self.stretches(words, likeness))):
-            family, chance, share = self.classify(words[start:end])
+        likely = sorted(set(self.stretches(words, likeness)))
+        if not likely:
+            return
+        places = [m.span() for m in WORDS.finditer(lowered(text))]
+        for start, end in likely:
+            first = start
+            while first > max(0, start - BEFORE) and not ENDS.search(text, places[first - 1][1], places[first][0]):
+                first -= 1
+            family, chance, share = self.classify(words[first:end])
             if family == UNKNOWN or chance < least or share < likeness:
                 continue
             new = (share, end - start, start, end, family, chance)
@@ -181,9 +207,6 @@ class LicenceModel:
                 found[-1] = (share, end - start, start, end, family, chance)
             else:
                 found[-1] = max(new, found[-1])
-        if not found:
-            return
-        places = [m.span() for m in WORDS.finditer(lowered(text))]
         number, counted = 0, 0
         for share, _, start, end, family, chance in found:
             start, end = places[start][0], places[end - 1][1]
@@ -194,14 +217,16 @@ class LicenceModel:
 
 
 def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants: int = 30, steps: int = 300) -> LicenceModel:
-    """Train on variants of every notice (words lost, other words around it)
-    and on ordinary paragraphs. The share of ``unknown`` among the examples
+    """Train on variants of every notice (words lost, other words around it),
+    and for ``unknown`` on ordinary paragraphs and on notices that are denied or
+    name another licence. The share of ``unknown`` among the examples
     makes its probability cautious. Every fifth example is kept back to calibrate
     the probabilities."""
     families = [*sorted(notices), UNKNOWN]
     wordings = [(f, words_of(text)) for f in families[:-1] for text in notices[f]]
     known = {f: [grams(w) for g, w in wordings if g == f] for f in families[:-1]}
-    vocabulary = {g: i for i, g in enumerate(sorted(set().union(*(k for ks in known.values() for k in ks))))}
+    denied = [d for _, words in wordings for d in denials(words)]
+    vocabulary = {g: i for i, g in enumerate(sorted(set().union(*(k for ks in known.values() for k in ks), *map(grams, denied))))}
     pairs: dict[tuple[str, str], list[int]] = {}
     for at, (_, words) in enumerate(wordings):
         for pair in set(zip(words, words[1:])):
@@ -218,7 +243,10 @@ def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants:
             around = draw.choice(filler, 2 * int(draw.integers(0, 6))).tolist() if i > variants // 2 else []
             rows.append(model.row(grams(around[::2] + kept + around[1::2])))
             target.append(families.index(family))
-    for words in others:
+        if not NAMES.isdisjoint(words):
+            for _ in range(variants // 3):
+                others.append([str(draw.choice(filler)) if w in NAMES else w for w in words])
+    for words in others + denied:
         rows.append(model.row(grams(words)))
         target.append(len(families) - 1)
     x, y = np.array(rows), np.eye(len(families), dtype=np.float32)[target]
@@ -235,6 +263,12 @@ def fit(ordinary: list[str], notices: dict[str, list[str]] = NOTICES, variants:
     return model
 
 
+def denials(words: list[str]) -> list[list[str]]:
+    """A notice with each way to deny it before the word that grants something."""
+    at = next((i for i, word in enumerate(words) if word in GRANTS), 0)
+    return [[*words[:at], *denial.split(), *words[at:]] for denial in DENIALS]
+
+
 def temperature(logits: np.ndarray, target: np.ndarray) -> float:
     """What to divide ``logits`` by so that their probabilities fit ``target``
     best. As a finite sample can't show certainty, one more example counts as
@@ -254,12 +288,12 @@ def _like_any(found: set[str], known: dict[str, list[set[str]]]) -> bool:
     return any(len(found & k) > 0.5 * len(k) for wordings in known.values() for k in wordings)
 
 
-def scan(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness: float = 0.6, id_column: str = "doc_id") -> DataFrame:
+def scan(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness: float = 0.6, id_column: str = "doc_id", keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per licence notice: the document's id, the number of the
     paragraph (line, from 0) it starts in, its ``family`` and ``probability``,
     the ``likeness`` to a known wording, and the ``notice`` with the rest of its
     lines, up to ``AROUND`` characters on either side. NULL and empty texts have none;
-    repeated rows are each scanned; other columns are ignored."""
+    repeated rows are each scanned; of the other columns those in ``keep`` stay."""
     kind = pa.struct([("paragraph", pa.int32()), ("family", pa.string()), ("probability", pa.float64()), ("likeness", pa.float64()), ("notice", pa.string())])
     names = [f.name for f in kind]
 
@@ -267,7 +301,8 @@ def scan(documents: DataFrame, model: LicenceModel, least: float = 0.5, likeness
         return pa.array([[dict(zip(names, n)) for n in model.notices(t.decode(), least, likeness)] for t in texts], pa.list_(kind))
 
     returns = "array<struct<paragraph:int,family:string,probability:double,likeness:double,notice:string>>"
-    return documents.select(id_column, text_column(found, returns)("text").alias("_notices")).select(id_column, F.inline("_notices"))
+    found_in = documents.select(id_column, *keep, text_column(found, returns)("text").alias("_notices"))
+    return found_in.select(id_column, *keep, F.inline("_notices"))
 
 
 def ordinary_paragraphs(documents: DataFrame, most: int = 5000) -> list[str]:
@@ -279,9 +314,23 @@ def ordinary_paragraphs(documents: DataFrame, most: int = 5000) -> list[str]:
     return [r["part"] for r in words.select("draw", part).where("part <> ''").orderBy("draw", "part").limit(most).collect()]
 
 
+def corpus_model(documents: DataFrame) -> LicenceModel:
+    """A model whose ordinary paragraphs come from at most 1000 of ``documents``."""
+    drawn = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000)
+    return fit(ordinary_paragraphs(documents.join(F.broadcast(drawn), "doc_id", "left_semi")))
+
+
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scan all documents for licence notices. Ordinary paragraphs to learn
-    from come from a sample of at most 1000 documents."""
+    """Scan all documents for licence notices."""
     documents = table(spark, data_dir, "documents")
-    drawn = documents.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(1000)
-    return scan(documents, fit(ordinary_paragraphs(documents.join(F.broadcast(drawn), "doc_id", "left_semi"))))
+    return scan(documents, corpus_model(documents))
+
+
+def licensed_paragraphs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which paragraph places its document under which public licence: one row
+    per paragraph, numbered from 1, and licence, with the paragraph's text."""
+    documents = table(spark, data_dir, "documents")
+    found = scan(documents, corpus_model(documents), keep=("text",)).where(F.col("family") != RESERVED)
+    found = found.withColumn("text", F.split("text", "\n")[F.col("paragraph")]).withColumn("paragraph", F.col("paragraph") + 1)
+    best = found.groupBy("doc_id", "paragraph", "family").agg(F.max_by(F.struct("probability", "likeness", "text"), "likeness").alias("best"))
+    return best.select("doc_id", "paragraph", "family", "best.*")

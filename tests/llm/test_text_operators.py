@@ -14,8 +14,9 @@ import xxhash
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from clinical_lake.llm import byte_bpe, components, licences, packing, piece_counts, simhash, urls
+from clinical_lake.llm import byte_bpe, licences, packing, piece_counts, simhash, urls
 from clinical_lake.llm.runtime import tokenizer_file
+from clinical_lake.operators import components
 
 DOCUMENTS = "doc_id bigint, text string, lang string, id bigint, score double, rows int"
 ODD_TEXTS = [
@@ -171,7 +172,7 @@ def test_licence_notices(spark):
     ordinary = ["the people of the town met under the bridge", "a general view of this work", "public terms are the same", "it was free of charge for any person"] * 20
     texts = ["Some words.\nReleased under the MIT License.\nMore words", "Licensed under CC BY-NC 4.0.", "the general public is under the law", None, "", "x " * 5000]
     found = licences.scan(_documents(spark, texts), licences.fit(ordinary)).collect()
-    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 1, "MIT"), (1, 0, "CC BY-NC")]
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [(0, 1, "MIT"), (1, 0, "CC-BY-NC")]
 
 
 def test_licence_notices_wrapped_over_lines():
@@ -202,7 +203,57 @@ def test_every_notice_of_a_long_line_counts():
     words = "the people of the town met under the bridge "
     text = words * 30 + "Released under the MIT License. Licensed under the Apache License, Version 2.0. " + words * 30 + "Licensed under CC BY-NC 4.0. " + words
     found = licences.fit([words] * 20).notices(text, 0.5, 0.6)
-    assert [(n[0], n[1]) for n in found] == [(0, "MIT"), (0, "Apache"), (0, "CC BY-NC")]
+    assert [(n[0], n[1]) for n in found] == [(0, "MIT"), (0, "Apache"), (0, "CC-BY-NC")]
+
+
+@pytest.fixture(scope="module")
+def licence_model():
+    return licences.fit(["the people of the town met under the bridge", "a general view of this work", "public terms are the same"] * 20)
+
+
+@pytest.mark.parametrize("family, text", [
+    ("AGPL", "Licensed under the GNU Affero GPL."),
+    ("GPL", "This work is licensed under the GNU General Public License, version 2."),
+    ("EPL", "This project is licensed under the Eclipse Public License, version 2.0."),
+    ("CC-BY", "Licensed under CC BY 4.0."),
+    ("CC-BY-NC-SA", "This work is licensed under CC BY-NC-SA 4.0."),
+    ("CC-BY-ND", "Licensed under CC BY-ND 4.0."),
+    ("MIT", "# SPDX-License-Identifier: MIT"),
+    ("MIT", "It was not so. Released under the MIT License."),
+    (None, "Not licensed under the MIT License."),
+    (None, "This project is no longer released under the MIT License."),
+    (None, "Licensed under the Riverside Public License, version 2.0."),
+    (None, "SPDX-License-Identifier: Riverside-2.0"),
+])
+def test_each_licence_has_its_own_family(licence_model, family, text):
+    assert [n[1] for n in licence_model.notices(f"Some words\n\n{text}\n", 0.5, 0.6)] == ([family] if family else [])
+
+
+def test_stretches_like_a_wording_against_all_stretches(licence_model):
+    draw, wordings = random.Random(3), [text for texts in licences.NOTICES.values() for text in texts]
+    for _ in range(60):
+        words = []
+        for text in draw.choices(wordings, k=4):
+            words += [w for w in licences.words_of(text) if draw.random() > 0.1] + draw.choices(["the", "town", "under"], k=4)
+        found = set(licence_model.stretches(words, 0.6))
+        for start, end in found:
+            assert max(len(licences.grams(words[start:end]) & known) / len(known) for _, known in licence_model.wordings) >= 0.6
+        for length, known in licence_model.wordings:
+            for start in range(len(words)):
+                if len(licences.grams(words[start : start + length]) & known) >= 0.6 * len(known):
+                    assert any(a < start + length and start < b for a, b in found)
+
+
+def test_licensed_paragraphs(spark, odd_dir):
+    """Against the exact wordings that the documents hold."""
+    exact = {"GNU General Public License, version 3.": "GPL", "CC BY-NC 4.0.": "CC-BY-NC", "the MIT License.": "MIT", "Apache License, Version 2.0.": "Apache"}
+    want = set()
+    for row in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect():
+        for number, line in enumerate((row.text or "").split("\n"), 1):
+            want |= {(row.doc_id, number, family, line) for words, family in exact.items() if f"under the {words}" in line or f"under {words}" in line}
+    found = licences.licensed_paragraphs(spark, odd_dir)
+    assert found.columns == ["doc_id", "paragraph", "family", "probability", "likeness", "text"]
+    assert want and {(r.doc_id, r.paragraph, r.family, r.text) for r in found.collect()} == want
 
 
 def test_licence_probabilities_are_calibrated():
