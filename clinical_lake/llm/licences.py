@@ -150,7 +150,10 @@ class LicenceModel:
         return (family if share == max(shares.values()) else UNKNOWN), float(chance.max()), share
 
     def stretches(self, words: list[str], likeness: float) -> Iterator[tuple[int, int]]:
-        """Start and end of each stretch that holds ``likeness`` of a wording."""
+        """Start and end of each stretch that holds ``likeness`` of a wording and
+        begins and ends with two words in a row of it. Of stretches that share
+        what makes them like it, only the one most like it counts; so a damaged
+        notice a few words before another of its wording may count as one with it."""
         places: dict[int, list[int]] = {}
         for at, pair in enumerate(zip(words, words[1:])):
             if pair in self.pairs:
@@ -176,9 +179,10 @@ class LicenceModel:
                     if len(grams(words[start : earlier + 2]) & known) < share * len(known) - 1e-9:
                         break
                     end = earlier + 2
-                if start >= best[2]:
+                # Two notices in a row may seem to overlap; then the first is enough without the second.
+                if start >= best[2] or len(grams(words[best[1] : start]) & known) >= likeness * len(known):
                     if best[0]:
-                        yield best[1:]
+                        yield best[1], min(best[2], start)
                     best = (share, start, end)
                 elif share >= best[0]:
                     best = (share, start, end)

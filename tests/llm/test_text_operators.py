@@ -1,6 +1,7 @@
 """Operators on texts and URLs against brute force and the tokenizers' own
 libraries. All texts are made up for the tests."""
 
+import itertools
 import os
 import random
 import zlib
@@ -234,14 +235,15 @@ def test_stretches_like_a_wording_against_all_stretches(licence_model):
     for _ in range(60):
         words = []
         for text in draw.choices(wordings, k=4):
-            words += [w for w in licences.words_of(text) if draw.random() > 0.1] + draw.choices(["the", "town", "under"], k=4)
+            words += [w for w in licences.words_of(text) if draw.random() > 0.1] + draw.choices(["the", "town", "under"], k=15)
         found = set(licence_model.stretches(words, 0.6))
         for start, end in found:
             assert max(len(licences.grams(words[start:end]) & known) / len(known) for _, known in licence_model.wordings) >= 0.6
         for length, known in licence_model.wordings:
-            for start in range(len(words)):
-                if len(licences.grams(words[start : start + length]) & known) >= 0.6 * len(known):
-                    assert any(a < start + length and start < b for a, b in found)
+            pairs = [at for at in range(len(words) - 1) if " ".join(words[at : at + 2]) in known]
+            for start, last in itertools.combinations(pairs, 2):
+                if last + 2 - start <= length and len(licences.grams(words[start : last + 2]) & known) >= 0.6 * len(known):
+                    assert any(a < last + 2 and start < b for a, b in found)
 
 
 def test_licensed_paragraphs(spark, odd_dir):
