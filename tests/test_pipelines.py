@@ -162,6 +162,15 @@ def test_message_files_keep_inner_line_ends(spark):
     assert got == ["", "MSH|1\r\nPID|2", "MSH|3\rPID|4"]
 
 
+def test_message_files_are_found_in_subfolders(spark, tmp_path):
+    for name in ["a.hl7", "1/b.hl7", "1/empty.hl7", "2/b.hl7", "2/_c.hl7"]:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text("" if "empty" in name else f" MSH|{name}\n")
+    for folder in (str(tmp_path), f"file:{tmp_path}", f"file://{tmp_path}/"):
+        got = sorted(tuple(r) for r in read_message_files(spark, folder).collect())
+        assert got == [("a.hl7", "MSH|a.hl7"), ("b.hl7", "MSH|1/b.hl7"), ("b.hl7", "MSH|2/b.hl7"), ("empty.hl7", "")]
+
+
 @pytest.mark.parametrize("job, zone", [(claims.claims_archive_ingest, "raw"), (claims.claims_archive_to_secure, "silver_unified_secure")])
 def test_archive_run_stopped_before_the_ledger_adds_no_duplicates(spark, small_dir, monkeypatch, job, zone):
     lake = _lake("stopped")
