@@ -15,7 +15,7 @@ from clinical_lake.operators import privacy, schema
 from clinical_lake.plans import claims, gold, hl7, labels, streams
 from clinical_lake.session import Lake
 from clinical_lake.sinks.writers import read_table, write_table
-from clinical_lake.sources.files import read_message_files, read_zip_members
+from clinical_lake.sources.files import read_json_documents, read_message_files, read_zip_members
 from helpers import bag
 
 
@@ -171,6 +171,18 @@ def test_message_files_are_found_in_subfolders(spark, tmp_path):
         assert got == [("a.hl7", "MSH|a.hl7"), ("b.hl7", "MSH|1/b.hl7"), ("b.hl7", "MSH|2/b.hl7"), ("empty.hl7", "")]
 
 
+def test_json_documents_are_found_in_subfolders(spark, tmp_path):
+    """Made-up documents: indented, in UTF-16, empty and broken."""
+    (tmp_path / "1").mkdir()
+    (tmp_path / "a.json").write_text('[\n  {"x": 1},\n  {"x": 2}\n]')
+    (tmp_path / "1" / "b.json").write_bytes('{"x": 3}'.encode("utf-16"))
+    (tmp_path / "1" / "c.json").write_text("")
+    (tmp_path / "1" / "d.json").write_text('{"x": broken')
+    got = {(r.x, r._corrupt_record) for r in read_json_documents(spark, str(tmp_path)).collect()}
+    assert got == {(1, None), (2, None), (3, None), (None, '{"x": broken')}
+    assert [r.x for r in read_json_documents(spark, f"{tmp_path}/a.json", "x int").collect()] == [1, 2]
+
+
 @pytest.mark.parametrize("job, zone", [(claims.claims_archive_ingest, "raw"), (claims.claims_archive_to_secure, "silver_unified_secure")])
 def test_archive_run_stopped_before_the_ledger_adds_no_duplicates(spark, small_dir, monkeypatch, job, zone):
     lake = _lake("stopped")
