@@ -6,8 +6,8 @@ inverted file of each of them. A query reads the files of its own nearest
 pivots; these alone give the Spearman footrule distance between the two orders.
 The nearest by that distance are ranked anew by their true cosine.
 
-The index is cut into blocks of rows. Queries, also in blocks, meet each index
-block once, and each block returns only its best few.
+The index is dealt into shards, each held by one task in blocks of rows. Every
+query visits every shard, and each block returns only its best few.
 """
 
 from __future__ import annotations
@@ -17,10 +17,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clinical_lake.llm.runtime import rows_of, saved, table
+from clinical_lake.llm.runtime import saved, table
 from clinical_lake.llm.vectors import matrix, unit, usable
 
 
@@ -38,23 +39,27 @@ class PermutationIndex:
         """The nearest pivots of each unit vector, nearest first."""
         return np.argsort(-(vectors @ self.pivots.T), axis=1, kind="stable")[:, : self.prefix]
 
-    def files(self, orders: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each pivot, which vectors list it and at which rank."""
-        by_pivot = np.argsort(orders, axis=None, kind="stable")
-        ends = np.searchsorted(orders.ravel()[by_pivot], np.arange(len(self.pivots) + 1))
-        member, rank = np.divmod(by_pivot, orders.shape[1])
-        return [(member[a:b], rank[a:b]) for a, b in zip(ends[:-1], ends[1:])]
+    def files(self, orders: np.ndarray) -> np.ndarray:
+        """For each pivot, how far before the end of each vector's order it
+        ranks; 0 for the vectors that don't list it."""
+        files = np.zeros((len(self.pivots), len(orders)), np.uint16)
+        files[orders, np.arange(len(orders))[:, None]] = np.arange(orders.shape[1], 0, -1)
+        return files
 
-    def candidates(self, order: np.ndarray, files: list, size: int, count: int) -> np.ndarray:
+    def candidates(self, order: np.ndarray, files: np.ndarray, count: int) -> np.ndarray:
         """The ``count`` vectors with the least footrule distance. A pivot that
         is missing from one order counts as ranked just after its end; then the
         distance is a constant less twice the sum, over shared pivots, of how far
         the later of the two ranks is from the end."""
-        shared = np.zeros(size, np.int64)
-        for rank, pivot in enumerate(order.tolist()):
-            members, ranks = files[pivot]
-            shared[members] += len(order) - np.maximum(ranks, rank)
-        return np.argpartition(-shared, count - 1)[:count] if count < size else np.arange(size)
+        size = files.shape[1]
+        if count >= size:
+            return np.arange(size)
+        most = len(order) * (len(order) + 1) // 2
+        shared, both = np.zeros(size, np.promote_types(np.uint16, np.min_scalar_type(most))), np.empty(size, np.uint16)
+        for before_end, pivot in zip(range(len(order), 0, -1), order.tolist()):
+            both.fill(before_end)
+            shared += np.minimum(files[pivot], both, out=both)
+        return np.argpartition(-shared.astype(np.int64), count - 1)[:count]
 
 
 class IndexBlock:
@@ -76,11 +81,12 @@ class IndexBlock:
         units = unit(queries)
         count = max(64 * k, int(self.index.reranked * len(self.units)))
         for query_id, query, order in zip(query_ids.tolist(), units, self.index.order(units)):
-            near = self.index.candidates(order, self.files, len(self.units), count)
-            cosine = (self.units[near] * query).sum(axis=1)
+            near = self.index.candidates(order, self.files, count)
             if len(near) > k + 1:
-                least = np.partition(cosine, -k - 1)[-k - 1]
-                near, cosine = near[cosine >= least], cosine[cosine >= least]
+                # The fast product may differ in its last digits with a row's place.
+                rough = self.units[near] @ query
+                near = near[rough >= np.partition(rough, -k - 1)[-k - 1] - 1e-12]
+            cosine = (self.units[near] * query).sum(axis=1)
             found = [self.ids[a : min(b, a + k + 1)] for a, b in zip(self.ends[near], self.ends[near + 1])]
             members, cosine = np.concatenate(found), np.repeat(cosine, list(map(len, found)))
             other = members != query_id
@@ -89,17 +95,6 @@ class IndexBlock:
             yield query_id, members[best], cosine[best]
 
 
-def _packed(rows: DataFrame, size: int) -> DataFrame:
-    """Rows in blocks: one row with the ids and vectors of up to ``size``."""
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in rows_of(batches, size):
-            ids, vectors = some["id"].to_numpy().astype(np.int64), matrix(some["vector"])
-            yield pa.RecordBatch.from_pydict({"first": [int(ids[0])], "ids": [ids.tobytes()], "vectors": [vectors.tobytes()]})
-
-    return rows.mapInArrow(blocks, "first bigint, ids binary, vectors binary")
-
-
 def nearest(
     rows: DataFrame, queries: DataFrame, k: int, pivots: int = 256, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
@@ -118,28 +113,38 @@ def nearest(
     if not len(sample):
         return spark.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     index = PermutationIndex(np.unique(unit(matrix(sample["vector"])), axis=0))
-    # Each index block goes to one lane, each block of queries to all of them.
-    lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = _packed(known, index.block).select(F.pmod(F.xxhash64("first"), F.lit(lanes)).cast("int").alias("lane"), "ids", "vectors")
-    everywhere = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
-    asked = asked.repartition(max(1, -(-asked.count() // 512)))
-    asking = _packed(asked, 512).select(everywhere, F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
+    # A task for each block of the index, up to the usual number of tasks; then
+    # tasks hold more blocks each, but no more than fit their memory.
+    blocks = -(-known.count() // index.block)
+    shards = max(1, min(blocks, int(spark.conf.get("spark.sql.shuffle.partitions"))), -(-blocks // 16))
+    stored = known.select(F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"), "id", "vector")
+    asking = asked.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"), "id", "vector")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        width, last, block = index.pivots.shape[1], None, None
-        for batch in batches:
-            for row in batch.to_pylist():
-                if row["ids"] != last:  # an index block meets all its queries in a row
-                    last = row["ids"]
-                    block = IndexBlock(index, np.frombuffer(last, np.int64), np.frombuffer(row["vectors"], np.float64).reshape(-1, width))
-                found = list(block.search(np.frombuffer(row["query_ids"], np.int64), np.frombuffer(row["queries"], np.float64).reshape(-1, width), k))
+        waiting, held = [], None
+        for batch in batches:  # the shard's rows come first, then all queries
+            first = pc.sum(pc.invert(batch["asks"])).as_py() or 0
+            if first:
+                waiting.append(batch.slice(0, first))
+            if first == batch.num_rows or not waiting:
+                continue
+            if held is None:
+                rows = pa.Table.from_batches(waiting)
+                size = -(-len(rows) // max(1, round(len(rows) / index.block)))
+                parts = [rows.slice(at, size) for at in range(0, len(rows), size)]
+                held = [IndexBlock(index, part["id"].to_numpy().astype(np.int64), matrix(part["vector"])) for part in parts]
+            queries = batch.slice(first)
+            ids, vectors = queries["id"].to_numpy().astype(np.int64), matrix(queries["vector"])
+            for block in held:
+                found = list(block.search(ids, vectors, k))
                 yield pa.RecordBatch.from_pydict({
                     "query_id": np.repeat([q for q, _, _ in found], [len(m) for _, m, _ in found]).astype(np.int64),
                     "vec_id": np.concatenate([m for _, m, _ in found]).astype(np.int64),
                     "score": np.concatenate([s for _, _, s in found]).astype(np.float64),
                 })
 
-    met = blocks.join(asking, "lane").drop("lane").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+    dealt = stored.union(asking).repartitionById(shards, F.col("shard")).sortWithinPartitions("asks")
+    met = dealt.select("asks", "id", "vector").mapInArrow(search, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = met.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -116,6 +116,12 @@ def test_nearest_neighbours_recall(spark):
     assert neighbours.nearest(frame.limit(0), frame, 5).count() == 0
 
 
+def test_queries_reach_the_index_without_a_broadcast(spark):
+    frame = spark.createDataFrame(_vectors()[1], "vec_id bigint, embedding array<float>, id int")
+    plan = neighbours.nearest(frame, frame, 5)._jdf.queryExecution().executedPlan().toString()
+    assert "Inner" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
 def test_vector_links_equal_brute_force(spark):
     vectors, rows = _vectors()
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>, id int")
