@@ -35,3 +35,7 @@ def test_parse_is_not_copied_into_filters(spark, small_dir):
     plan = _optimized(hl7.admissions_by_diagnosis_payer(spark, small_dir))
     # One split into lines and one split of the picked segments' fields.
     assert plan.count("split(") <= 2
+
+
+def test_each_line_is_split_into_fields_once(spark, small_dir):
+    assert _optimized(hl7.hl7_message_tree(spark, small_dir)).count("split(_line") == 1
