@@ -3,11 +3,13 @@
 A Bradley-Terry model gives every document a score such that the chance of
 preferring one to another depends on the difference of their scores. It is
 learned by logistic loss on differences of features within pairs of a good and
-a poor document. A quantile of the scores then separates keeping from leaving.
+a poor document. The score that mistakes the fewest examples then separates
+keeping from leaving.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinical_lake.llm.runtime import held_out, saved, table, text_column
+from clinical_lake.llm.vectors import matrix
 
 CAPITALS, DIGITS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789"
 COMMON_MARKS = b".,;:'\"-()?/"
@@ -46,10 +49,14 @@ def features(text: bytes) -> list[float]:
     ]
 
 
+def _standardised(rows: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.clip((rows - mean) / scale, -8, 8)
+
+
 @dataclass(frozen=True)
 class PreferenceModel:
-    """``weights`` score standardised features; ``cut`` is the score at the
-    chosen quantile, and ``spread`` turns distances from it into 0 to 1."""
+    """``weights`` score standardised features; ``cut`` is the score that
+    separates the classes, and ``spread`` turns distances from it into 0 to 1."""
 
     mean: np.ndarray
     scale: np.ndarray
@@ -58,55 +65,100 @@ class PreferenceModel:
     spread: float
 
     def raw(self, rows: np.ndarray) -> np.ndarray:
-        return np.clip((rows - self.mean) / self.scale, -8, 8) @ self.weights
+        return _standardised(rows, self.mean, self.scale) @ self.weights
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(np.clip((self.cut - self.raw(rows)) / self.spread, -50, 50)))
 
 
-def fit(rows: np.ndarray, good: np.ndarray, pairs: int = 40_000, ridge: float = 1e-3) -> PreferenceModel:
-    """Bradley-Terry by Newton's method over random pairs of a good and a poor
-    example, then the score quantile that tells the two classes apart best."""
-    mean, scale = rows.mean(axis=0), np.maximum(rows.std(axis=0), 1e-9)
-    z = np.clip((rows - mean) / scale, -8, 8)
-    draw = np.random.default_rng(0)
-    better, worse = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    if not len(better) or not len(worse):  # nothing to prefer: all are alike
-        return PreferenceModel(mean, scale, np.zeros(z.shape[1]), -1.0 if len(better) else 1.0, 1.0)
-    apart = z[draw.choice(better, pairs)] - z[draw.choice(worse, pairs)]
-    weights = np.zeros(z.shape[1])
+@dataclass(frozen=True)
+class Examples:
+    """Labelled features, each part of which a task can hold, with their
+    ``mean`` and ``scale``; ``centre`` is the mean of the poor and the good."""
+
+    rows: DataFrame
+    mean: np.ndarray
+    scale: np.ndarray
+    centre: np.ndarray
+
+    def total(self, count: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Sum of what ``count`` finds in each part, given standardised features
+        and labels."""
+        mean, scale = self.mean, self.scale
+
+        def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            found = [count(_standardised(matrix(b["x"]), mean, scale), b["label"].to_numpy()) for b in batches if b.num_rows]
+            if found:
+                yield pa.RecordBatch.from_pydict({"found": [np.sum(found, axis=0).astype(float)]})
+
+        return np.sum([r[0] for r in self.rows.mapInArrow(parts, "found array<double>").collect()], axis=0)
+
+
+def _slopes(z: np.ndarray, good: np.ndarray, weights: np.ndarray, centre: np.ndarray, partners: int = 8) -> np.ndarray:
+    """Gradient and curvature of the loss over pairs that hold each example at
+    least ``partners`` times, and their number. Where one class is missing, its
+    centre stands in."""
+    worse, better = (z[good == y] if (good == y).any() else centre[y : y + 1] for y in (0, 1))
+    pairs = partners * max(len(worse), len(better))
+    apart = better[np.arange(pairs) % len(better)] - worse[np.random.default_rng(0).permutation(pairs) % len(worse)]
+    chance = 1 / (1 + np.exp(np.clip(apart @ weights, -50, 50)))  # of preferring the worse one
+    curve = (apart * (chance * (1 - chance))[:, None]).T @ apart
+    return np.concatenate([apart.T @ chance, curve.ravel(), [pairs]])
+
+
+def fit(examples: Examples, ridge: float = 1e-3, bins: int = 4096) -> PreferenceModel:
+    """Bradley-Terry by Newton's method over pairs of a good and a poor example,
+    then the score that tells the two classes apart best. Each step adds up what
+    the tasks find in their parts of the examples."""
+    centre = _standardised(examples.centre, examples.mean, examples.scale)
+    weights = np.zeros(len(examples.mean))
     for _ in range(25):
-        chance = 1 / (1 + np.exp(np.clip(apart @ weights, -50, 50)))  # of preferring the worse one
-        gradient = apart.T @ chance / pairs - ridge * weights
-        curve = (apart * (chance * (1 - chance))[:, None]).T @ apart / pairs + ridge * np.eye(len(weights))
-        step = np.linalg.solve(curve, gradient)
+        found = examples.total(lambda z, good: _slopes(z, good, weights, centre))
+        gradient, curve = np.split(found[:-1] / found[-1], [len(weights)])
+        step = np.linalg.solve(curve.reshape(len(weights), -1) + ridge * np.eye(len(weights)), gradient - ridge * weights)
         weights = weights + step
         if np.abs(step).max() < 1e-6:
             break
-    score = z @ weights
-    order = np.sort(score)
-    at = np.unique(np.quantile(order, np.linspace(0, 1, 1001)))
-    cuts = np.concatenate([[order[0] - 1], (at[1:] + at[:-1]) / 2])
-    ranked = np.sort(score[better]), np.sort(score[worse])
-    wrong = np.searchsorted(ranked[0], cuts) + len(worse) - np.searchsorted(ranked[1], cuts)
+    reach = 8 * np.abs(weights).sum() + 1e-9  # no score is beyond it
+
+    def counts(low: float, high: float) -> np.ndarray:
+        edges = np.concatenate([[-np.inf], np.linspace(low, high, bins - 1), [np.inf]])
+        return examples.total(lambda z, good: np.concatenate([np.histogram((z @ weights)[good == y], edges)[0] for y in (0, 1)])).reshape(2, -1)
+
+    held = np.flatnonzero(counts(-reach, reach).sum(axis=0))
+    grid = np.linspace(-reach, reach, bins - 1)
+    low, high = grid[max(0, held[0] - 1)], grid[min(bins - 2, held[-1])]
+    poor, good = counts(low, high)
+    cuts = np.linspace(low, high, bins - 1)
+    wrong = np.cumsum(good)[:-1] + poor.sum() - np.cumsum(poor)[:-1]
     cut = float(np.median(cuts[wrong == wrong.min()]))
-    return PreferenceModel(mean, scale, weights, cut, max(float(np.abs(score - cut).mean()) / 3, 1e-9))
+    middle = np.concatenate([[low], (cuts[1:] + cuts[:-1]) / 2, [high]])
+    spread = float(np.average(np.abs(middle - cut), weights=poor + good)) / 3
+    return PreferenceModel(examples.mean, examples.scale, weights, cut, max(spread, 1e-9))
 
 
 def _features(texts: list[bytes]) -> pa.Array:
     return pa.array([features(t) for t in texts], pa.list_(pa.float64()))
 
 
-def learn(documents: DataFrame, labels: DataFrame, examples: int = 6000) -> PreferenceModel:
-    """Fit on at most ``examples`` labelled documents of each class; ``labels``
-    has ``doc_id`` and ``quality`` (rows without either are left out)."""
+def learn(documents: DataFrame, labels: DataFrame) -> PreferenceModel:
+    """Fit on all labelled documents; ``labels`` has ``doc_id`` and ``quality``
+    (rows without either are left out)."""
     labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("label"))
-    drawn = [labels.where(F.col("label") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples) for y in (0, 1)]
-    chosen = documents.select("doc_id", "text").join(F.broadcast(drawn[0].union(drawn[1])), "doc_id")
-    rows = saved(chosen.select("doc_id", "label", text_column(_features, "array<double>")("text").alias("x"))).collect()
-    rows.sort(key=lambda r: (r["doc_id"], r["label"], r["x"]))
-    width = len(features(b""))
-    return fit(np.array([r["x"] for r in rows] or np.zeros((1, width))), np.array([r["label"] for r in rows] or [1]))
+    # Features first: should the join shuffle, it moves no texts.
+    seen = documents.select("doc_id", text_column(_features, "array<double>")("text").alias("x"))
+    rows, width = saved(seen.join(labels, "doc_id")), len(features(b""))
+    columns = [F.col("x")[i] for i in range(width)]
+    means = [F.avg(x) for x in columns]
+    found = {r["label"]: r for r in rows.groupBy("label").agg(F.count("*"), *means).collect()}
+    if len(found) < 2:  # nothing to prefer: all are alike
+        return PreferenceModel(np.zeros(width), np.ones(width), np.zeros(width), 1.0 if 0 in found else -1.0, 1.0)
+    overall = np.array(rows.agg(*means, *[F.stddev_pop(x) for x in columns]).first(), float)
+    # Parts of some thousand examples in an order that tells nothing of them.
+    parts = min(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-sum(r[1] for r in found.values()) // 10_000))
+    mixed = rows.repartition(parts, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id", "label", "x").select("label", "x")
+    centre = np.array([found[y][2:] for y in (0, 1)], float)
+    return fit(Examples(saved(mixed), overall[:width], np.maximum(overall[width:], 1e-9), centre))
 
 
 def quality(model: PreferenceModel) -> Column:

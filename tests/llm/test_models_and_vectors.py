@@ -58,6 +58,24 @@ def test_rare_toxic_wording_counts(spark):
     assert found[3] == 1 and sum(found[i] != y for i, _, y in rows) <= 6
 
 
+def test_every_labelled_document_counts_for_quality(spark):
+    """Made-up texts, the poor ones with exclamation marks."""
+    rows = [(i, "word " * (20 + i % 7) + "!" * (i % 2) * 9, i % 2 == 0) for i in range(15_000)]
+    frame = spark.createDataFrame([(i, t, int(good)) for i, t, good in rows], "doc_id long, text string, quality int")
+    seen = []
+    total = quality.Examples.total
+
+    def counted(self, count):
+        seen.append(self.rows.count())
+        return total(self, count)
+
+    with pytest.MonkeyPatch.context() as patched:
+        patched.setattr(quality.Examples, "total", counted)
+        model = quality.learn(frame, frame)
+    assert set(seen) == {15_000}
+    assert quality.score_quality(frame, model).where("predicted <> quality").count() == 0
+
+
 def test_nearest_examples_are_exact():
     draw = random.Random(6)
     terms = {f"t{i}": draw.uniform(1, 5) for i in range(40)}
