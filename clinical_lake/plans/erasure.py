@@ -39,7 +39,7 @@ def land_erasable(spark: SparkSession, data_dir: str, lake: Lake, key: TokenKey
         landed = merge.read_keyed(spark, lake.path("bronze", source))
         names = schema.mappings_for(mappings, source)
         unified = schema.unify(hl7.silver_rows(landed), names) if source == "hl7" else claims.unify_claims(landed, names)
-        merge.write_keyed(unified, lake.path("silver_unified", source), patient_number(F.col("patient_id")))
+        merge.write_keyed(unified, lake.path("silver_unified", source), patient_number(F.col("patient_id")), clustered=True)
         unified = merge.read_keyed(spark, lake.path("silver_unified", source))
         merge.write_keyed(privacy.secure(unified, POLICIES[source], secret), lake.path("silver_unified_secure", source), F.col("patient_id"))
 

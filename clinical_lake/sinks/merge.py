@@ -3,17 +3,17 @@
 Parquet has no MERGE statement, so a keyed table is partitioned into a fixed
 number of hash buckets of its key. A merge reads only the buckets that the
 incoming rows touch, resolves each key there, and replaces just those
-buckets with a dynamic partition overwrite. The merged rows are
-checkpointed to the session's checkpoint directory before the overwrite,
-because the overwrite replaces files that the merge reads. On Delta, use
-``MERGE INTO`` instead; the layout here is for plain files.
+buckets with a dynamic partition overwrite. ``merge_keep_best`` checkpoints
+the merged rows to the session's checkpoint directory first; deletions and
+replacements write theirs straight away. On Delta, use ``MERGE INTO`` instead;
+the layout here is for plain files.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,6 +21,8 @@ from clinical_lake.operators.dedup import pick_per_key
 from clinical_lake.session import table_exists
 
 BUCKET = "key_bucket"
+# So many keys of a deletion are sent to every executor at once: about 100 MB.
+KEYS_AT_ONCE = 1_000_000
 
 
 def with_bucket(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
@@ -93,16 +95,23 @@ def insert_new_keys(
     _keep_schema(new, path)
 
 
-def write_keyed(df: DataFrame, path: str, key: Column, buckets: int = 64) -> None:
+def write_keyed(df: DataFrame, path: str, key: Column, buckets: int = 64, clustered: bool = False) -> None:
     """Overwrite the table at ``path`` with ``df``, dealt into buckets by
-    ``key``, so that :func:`delete_keys` has few files to rewrite."""
-    _rebalanced(df.withColumn(BUCKET, _bucket(key, buckets))).mode("overwrite").partitionBy(BUCKET).parquet(path)
+    ``key``, so that :func:`delete_keys` has few files to rewrite. ``clustered``
+    rows come from a keyed table with the same keys: each task has few buckets
+    of them already, so they aren't moved to other tasks."""
+    rows = df.withColumn(BUCKET, _bucket(key, buckets))
+    _writer(rows if clustered else _rebalanced(rows)).partitionBy(BUCKET).parquet(path)
     _keep_schema(df, path)
 
 
-def _rebalanced(df: DataFrame) -> DataFrameWriter:
+def _rebalanced(df: DataFrame) -> DataFrame:
     """Few files per bucket, but several tasks for one with a very busy key."""
-    return df.hint("rebalance", BUCKET).write
+    return df.hint("rebalance", BUCKET)
+
+
+def _writer(df: DataFrame) -> DataFrameWriter:
+    return df.write.mode("overwrite").option("compression", "zstd")
 
 
 def _bucket(key: Column, buckets: int) -> Column:
@@ -114,17 +123,43 @@ def delete_keys(spark: SparkSession, path: str, keys: DataFrame, key: Column, bu
     table that :func:`write_keyed` wrote, and return how many there were.
 
     Only the buckets that ``keys`` fall into are read, and only those that hold
-    such rows are rewritten; Spark replaces their old files. A bucket left
+    such rows are rewritten; Spark replaces their old files. The tasks that read
+    a bucket write it again, so its rows aren't shuffled or stored in between;
+    a long list of keys is worked off some buckets at a time. A bucket left
     without rows keeps an empty file, and with it the table's schema. NULL keys
     match nothing. Stopped half-way, the deletion is finished by running it
     again."""
     stored = _read_stored(spark, path).withColumn("_key", key)
-    wanted = keys.distinct().toDF("_key")
-    found = stored.where(F.col(BUCKET).isin(_buckets_of(wanted, buckets))).join(wanted, "_key", "left_semi").groupBy(BUCKET).count().collect()
-    if found:
-        touched = [r[0] for r in found]
-        _replace(stored.where(F.col(BUCKET).isin(touched)).join(wanted, "_key", "left_anti").drop("_key"), path, touched)
-    return sum(r[1] for r in found)
+    wanted = keys.distinct().toDF("_key").where("_key IS NOT NULL").checkpoint()  # They may come from the table itself.
+    bucket = _bucket(F.col("_key"), buckets)
+    deleted = 0
+    for some, size in _passes(dict(wanted.groupBy(bucket).count().collect())):
+        listed = wanted.where(bucket.isin(some))
+        listed = F.broadcast(listed) if size <= KEYS_AT_ONCE else listed
+        found = dict(stored.where(F.col(BUCKET).isin(some)).join(listed, "_key", "left_semi").groupBy(BUCKET).count().collect())
+        touched = stored.where(F.col(BUCKET).isin(list(found)))
+        emptied = [b for b, rows in touched.groupBy(BUCKET).count().collect() if rows == found[b]] if found else []
+        if len(emptied) < len(found):
+            # A dynamic overwrite replaces files only once all rows are written, so it may read them.
+            rest = touched.join(listed, "_key", "left_anti").drop("_key")
+            _writer(rest).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+        _empty(touched.drop("_key"), path, emptied)
+        deleted += sum(found.values())
+    return deleted
+
+
+def _passes(sizes: dict[str, int]) -> Iterator[tuple[list[str], int]]:
+    """Buckets in groups of at most ``KEYS_AT_ONCE`` keys, or of one bucket."""
+    some: list[str] = []
+    total = 0
+    for bucket, size in sizes.items():
+        if some and total + size > KEYS_AT_ONCE:
+            yield some, total
+            some, total = [], 0
+        some.append(bucket)
+        total += size
+    if some:
+        yield some, total
 
 
 def replace_keys(spark: SparkSession, path: str, keys: DataFrame, rows: DataFrame, key: Column, buckets: int = 64) -> None:
@@ -144,13 +179,21 @@ def _buckets_of(keys: DataFrame, buckets: int) -> list[str]:
 
 
 def _replace(rows: DataFrame, path: str, touched: list[str]) -> None:
-    """Make ``rows`` all that the ``touched`` buckets hold."""
-    rows = rows.checkpoint()
-    _rebalanced(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
-    left = {r[0] for r in rows.select(BUCKET).distinct().collect()}
-    for bucket in sorted(set(touched) - left):
-        if table_exists(f"{path}/{BUCKET}={bucket}"):
-            rows.sparkSession.createDataFrame([], rows.drop(BUCKET).schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
+    """Make ``rows`` all that the ``touched`` buckets hold. They may come from
+    the table itself: a dynamic overwrite replaces files only once all rows are
+    written."""
+    counts = Observation()
+    if touched:
+        rows = rows.observe(counts, *[F.count_if(F.col(BUCKET) == b).alias(b) for b in touched])
+    _writer(_rebalanced(rows)).option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path)
+    left = counts.get if touched else {}
+    _empty(rows, path, [b for b in sorted(touched) if not left.get(b) and table_exists(f"{path}/{BUCKET}={b}")])
+
+
+def _empty(rows: DataFrame, path: str, buckets: list[str]) -> None:
+    """Put a file without rows in the place of all that ``buckets`` hold."""
+    for bucket in buckets:
+        rows.sparkSession.createDataFrame([], rows.drop(BUCKET).schema).write.mode("overwrite").parquet(f"{path}/{BUCKET}={bucket}")
 
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame:
